@@ -263,6 +263,7 @@ def fixed_anchor_table(cd: DataFrame, recipe: FeatureRecipe, window: WindowSpec,
 
 def spine_labels(
     cd: DataFrame,
+    customers: DataFrame,
     window: WindowSpec,
     lo: int,
     hi: int,
@@ -270,16 +271,16 @@ def spine_labels(
 ) -> DataFrame:
     """Future value and label for every customer on every spine day.
 
-    Each customer contributes one grid row per spine day (value 0) and each
-    per-day row its value to the anchors whose lookahead covers it; one
-    ``groupBy`` on the customer partitioning merges both.
+    Each customer in ``customers`` (column ``__c``) contributes one grid row
+    per spine day (value 0) and each per-day row its value to the anchors
+    whose lookahead covers it; one ``groupBy`` merges both.
     """
     d = F.col(DAY)
     if lo > hi:
         grid_days = F.array().cast("array<int>")
     else:
         grid_days = F.sequence(F.lit(lo), F.lit(hi))
-    grid = cd.select(CUST).distinct().select(CUST, F.explode(grid_days).alias(ANCHOR), F.lit(0.0).alias(VAL))
+    grid = customers.select(CUST, F.explode(grid_days).alias(ANCHOR), F.lit(0.0).alias(VAL))
     start = F.greatest(d - window.lookahead, F.lit(lo))
     stop = F.least(d - 1, F.lit(hi))
     contrib = cd.where(start <= stop).select(CUST, F.explode(F.sequence(start, stop)).alias(ANCHOR), F.col(VAL))

@@ -9,6 +9,7 @@ job's purpose calls for a table, and returns the written data.
 from __future__ import annotations
 
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,3 +169,50 @@ def department_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's first order of each day."""
     return cleaning.first_order_of_day(orders(spark, source_dir))
+
+
+def data_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile the orders, refuse data too small or short for 365/365 modelling, replace the summary table."""
+    from ltvforge.operators.checks import data_summary
+
+    summary = data_summary(spark, orders(spark, source_dir), "customer_id", "order_date", "Total")
+    return replace_table(summary, "data_summary")
+
+
+def purchase_returns(spark: SparkSession, source_dir: str, lookahead: int = 365) -> DataFrame:
+    """Per distinct customer-day-total, how many distinct later days within the lookahead the customer bought."""
+    from ltvforge.operators.checks import future_purchase_dates, triples
+
+    trip = triples(orders(spark, source_dir), "customer_id", "order_date", "Total")
+    out = future_purchase_dates(trip, lookahead)
+    return out.select(
+        "customer_id", F.col("day").alias("order_date"), "lookahead_start", "lookahead_stop",
+        F.col("value").alias("Total"), "future_purchase_dates",
+    )
+
+
+def approximate_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles of order totals and orders per customer by bounded-memory sketches."""
+    from ltvforge.operators.checks import approximate_summary
+
+    return approximate_summary(orders(spark, source_dir), "customer_id", "order_date", "Total")
+
+
+DROP_REFUNDS_SQL = str(Path(__file__).resolve().parent / "sql" / "drop_refunds_cleaning.sql")
+
+
+def custom_sql_cleaning(
+    spark: SparkSession,
+    source_dir: str,
+    query_sql: str | None = None,
+    query_file: str | None = DROP_REFUNDS_SQL,
+    destination: str = "transactions",
+) -> DataFrame:
+    """Run the caller's cleaning SQL over ``retail_orders`` and replace ``destination``.
+
+    The default text keeps orders whose total is present and not negative.
+    """
+    from ltvforge.sources.sql import run_query
+
+    views = {ORDERS: orders(spark, source_dir)}
+    return run_query(spark, destination, query_sql=query_sql, query_file=query_file, views=views)

@@ -214,6 +214,7 @@ def future_value_labels(
     lo, hi = pit.day_bounds(tx)
     recipe = pit.FeatureRecipe(columns, numeric_aggs=(), string_aggs=(), recency_frequency=False)
     cd = pit.customer_days(tx, recipe)
+    customers = tx.where(F.col(pit.CUST).isNotNull()).select(pit.CUST).distinct()
     if lo is None:
-        return pit.spine_labels(cd.limit(0), window, 0, -1, label_threshold)
-    return pit.spine_labels(cd, window, lo + window.lookback, hi - window.lookahead, label_threshold)
+        return pit.spine_labels(cd, customers, window, 0, -1, label_threshold)
+    return pit.spine_labels(cd, customers, window, lo + window.lookback, hi - window.lookahead, label_threshold)

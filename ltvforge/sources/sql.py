@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ltvforge.sources.sinks import replace_table
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    """A query file from the driver's disk, or from shared storage through Spark."""
+    if os.path.exists(path):
+        with open(path, encoding="utf-8") as handle:
+            return handle.read()
+    return spark.read.text(path, wholetext=True).first().value
+
+
 def run_query(
     spark: SparkSession,
     destination_table: str,
@@ -22,7 +31,7 @@ def run_query(
     its inputs.  SQL errors propagate; passing neither text nor file raises.
     """
     if query_file:
-        text = spark.read.text(query_file, wholetext=True).first().value
+        text = _read_text(spark, query_file)
     elif query_sql:
         text = query_sql
     else:
