@@ -216,3 +216,18 @@ def custom_sql_cleaning(
 
     views = {ORDERS: orders(spark, source_dir)}
     return run_query(spark, destination, query_sql=query_sql, query_file=query_file, views=views)
+
+
+def retail_ltv_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shop's own run: cleaned orders, data checks, then 180/365 daily training rows.
+
+    Writes the cleaned transaction table, stops on failed checks, and
+    replaces ``retail_ltv_training_table``.
+    """
+    from ltvforge.operators.checks import data_summary
+
+    cleaned = clean_orders(spark, source_dir)
+    replace_table(data_summary(spark, cleaned, "customer_id", "order_date", "value"), "retail_data_summary")
+    tx = cleaned.select("customer_id", "order_date", "value", *CLEAN_FEATURE_ORDER)
+    df = tables.rolling_training_table(tx, CLEAN_SPEC, WindowSpec(lookback=180, lookahead=365))
+    return replace_table(df, "retail_ltv_training_table")
