@@ -31,11 +31,21 @@ REPORT_METRICS = (
 )
 
 
+_MATERIALISED: dict = {}
+
+
 def training_rows(spark: SparkSession, source_dir: str, window: WindowSpec = WindowSpec()) -> DataFrame:
-    """The rolling training table over the shop's orders, checkpointed to cut its lineage."""
-    checkpoint_dir(spark)
-    df = tables.rolling_training_table(retail.order_features(spark, source_dir), retail.ORDER_SPEC, window)
-    return df.checkpoint(eager=True)
+    """The rolling training table over the shop's orders, checkpointed to cut its lineage.
+
+    The checkpoint (in the session's shared checkpoint folder) is reused by
+    later jobs of the same application on the same source folder.
+    """
+    key = (spark.sparkContext.applicationId, source_dir, window)
+    if key not in _MATERIALISED:
+        checkpoint_dir(spark)
+        df = tables.rolling_training_table(retail.order_features(spark, source_dir), retail.ORDER_SPEC, window)
+        _MATERIALISED[key] = df.checkpoint(eager=True)
+    return _MATERIALISED[key]
 
 
 def with_stand_in(rows: DataFrame) -> DataFrame:
