@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ltvforge.functions import binary_label, calendar_split, distinct_list, hash_bucket, hash_split, utc_date
@@ -122,8 +122,13 @@ def customer_days(tx: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     return keyed.groupBy(CUST, DAY).agg(*_partials(recipe)).repartition(CUST)
 
 
-def _merge(recipe: FeatureRecipe, with_labels: bool) -> list[Column]:
-    """Aggregates over flagged rows: lookback rows feed features, the rest the label."""
+def _merge(recipe: FeatureRecipe, with_labels: bool, string_values: bool = False) -> list[Column]:
+    """Aggregates over flagged rows: lookback rows feed features, the rest the label.
+
+    With ``string_values`` the text features arrive as one row per
+    (customer, anchor, value) in ``__sv`` with its column index in ``__sj``;
+    otherwise as per-day sets that are merged here.
+    """
     lb = F.col("__lb")
     cols = recipe.columns
 
@@ -144,7 +149,10 @@ def _merge(recipe: FeatureRecipe, with_labels: bool) -> list[Column]:
         if "min" in recipe.numeric_aggs:
             out.append(F.min(on_lb(F.col(f"__lo{i}"))).alias(f"__lo{i}"))
     for j, _ in enumerate(cols.string):
-        out.append(F.array_distinct(F.flatten(F.collect_list(on_lb(F.col(f"__set{j}"))))).alias(f"__set{j}"))
+        if string_values:
+            out.append(F.collect_list(F.when(F.col("__sj") == j, F.col("__sv"))).alias(f"__set{j}"))
+        else:
+            out.append(F.array_distinct(F.flatten(F.collect_list(on_lb(F.col(f"__set{j}"))))).alias(f"__set{j}"))
     return out
 
 
@@ -222,14 +230,57 @@ def rolling_table(
     step = window.step_days
     d = F.col(DAY)
     start = F.greatest(d - window.lookahead if with_labels else d, F.lit(lo))
-    start = start + F.pmod(F.lit(lo) - start, F.lit(step))
     stop = F.least(d + window.lookback, F.lit(hi))
-    anchors = F.when(start <= stop, F.sequence(start, stop, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    expanded = cd.select("*", F.explode(anchors).alias(ANCHOR)).withColumn("__lb", F.col(DAY) <= F.col(ANCHOR))
-    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(recipe, with_labels))
+    sets = [f"__set{j}" for j in range(len(recipe.columns.string))]
+    expanded = cd.drop(*sets).select("*", F.explode(_anchor_days(start, stop, lo, step)).alias(ANCHOR))
+    expanded = expanded.withColumn("__lb", F.col(DAY) <= F.col(ANCHOR))
+    if sets:
+        expanded = expanded.withColumn("__sj", F.lit(None).cast("int")).withColumn("__sv", F.lit(None).cast("string"))
+        expanded = expanded.unionByName(_string_anchor_rows(cd, recipe, window, lo, hi), allowMissingColumns=True)
+    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(recipe, with_labels, string_values=True))
     return _finish(merged, recipe, window, with_labels, split, label_threshold)
 
 
+def _anchor_days(start: Column, stop: Column, lo: int, step: int) -> Column:
+    """Spine days ``lo + k * step`` inside ``[start, stop]`` (empty when none)."""
+    first = start + F.pmod(F.lit(lo) - start, F.lit(step))
+    return F.when(first <= stop, F.sequence(first, stop, F.lit(step))).otherwise(F.array().cast("array<int>"))
+
+
+def _string_anchor_rows(cd: DataFrame, recipe: FeatureRecipe, window: WindowSpec, lo: int, hi: int) -> DataFrame:
+    """One row per (customer, anchor, distinct text value) present in the anchor's lookback.
+
+    A value seen on day ``d`` covers anchors ``[d, d + LB]``.  Per customer and
+    value, overlapping or touching covers merge into runs (a window over that
+    customer's days, at most one row per calendar day), and each run is
+    expanded once, so no value is repeated for an anchor.
+    """
+    parts = []
+    for j, _ in enumerate(recipe.columns.string):
+        values = cd.select(CUST, DAY, F.explode(F.col(f"__set{j}")).alias("__sv"))
+        order = Window.partitionBy(CUST, "__sv").orderBy(DAY)
+        prev = F.lag(DAY).over(order)
+        fresh = F.when(prev.isNull() | (F.col(DAY) > prev + window.lookback + 1), 1).otherwise(0)
+        flagged = values.withColumn("__new", fresh)
+        runs = flagged.withColumn("__run", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        spans = runs.groupBy(CUST, "__sv", "__run").agg(F.min(DAY).alias("__rs"), F.max(DAY).alias("__re"))
+        start = F.greatest(F.col("__rs"), F.lit(lo))
+        stop = F.least(F.col("__re") + window.lookback, F.lit(hi))
+        parts.append(
+            spans.select(
+                CUST,
+                F.explode(_anchor_days(start, stop, lo, window.step_days)).alias(ANCHOR),
+                F.lit(True).alias("__lb"),
+                F.lit(j).alias("__sj"),
+                "__sv",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def anchored_table(
     cd: DataFrame,
     anchors: DataFrame,
