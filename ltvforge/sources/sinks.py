@@ -1,7 +1,9 @@
 """Writers for tables the jobs produce, inside the session's workspace folder.
 
 Each writer returns the table read back from storage, so callers continue
-from the materialised data instead of recomputing the plan.
+from the materialised data instead of recomputing the plan.  A frame
+returned by :func:`replace_table` reads the table as written; once the same
+table is replaced again, read it anew.
 """
 
 from __future__ import annotations
