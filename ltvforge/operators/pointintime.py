@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ltvforge.functions import binary_label, calendar_split, distinct_list, hash_bucket, hash_split, utc_date
+from ltvforge.functions import calendar_split, distinct_list, hash_bucket, hash_split, utc_date
 from ltvforge.operators.typing import FeatureColumns
 from ltvforge.spec import DEFAULT_LABEL_THRESHOLD, TransactionSpec, WindowSpec
 
@@ -38,6 +38,10 @@ ANCHOR = "__w"
 COUNT = "__n"
 
 NUMERIC_AGGS = ("avg", "max", "min", "sum")
+
+# Values are summed as exact decimals so that running-total differences and
+# the "> threshold" label never depend on floating-point summation order.
+MONEY = "decimal(38,10)"
 STRING_AGGS = ("n_distinct", "unique_list")
 
 
@@ -85,7 +89,7 @@ def prepare_transactions(df: DataFrame, spec: TransactionSpec, columns: FeatureC
     return df.select(
         F.col(spec.customer_col).cast("string").alias(CUST),
         F.unix_date(day).alias(DAY),
-        F.coalesce(F.col(spec.value_col).cast("double"), F.lit(0.0)).alias(VAL),
+        F.coalesce(F.expr(f"try_cast(`{spec.value_col}` AS {MONEY})"), F.lit(0).cast(MONEY)).alias(VAL),
         *[F.col(c) for c in columns.features],
     )
 
@@ -122,12 +126,14 @@ def customer_days(tx: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     return keyed.groupBy(CUST, DAY).agg(*_partials(recipe)).repartition(CUST)
 
 
-def _merge(recipe: FeatureRecipe, with_labels: bool, string_values: bool = False) -> list[Column]:
+def _merge(recipe: FeatureRecipe, with_labels: bool, string_values: bool = False, running: bool = False) -> list[Column]:
     """Aggregates over flagged rows: lookback rows feed features, the rest the label.
 
     With ``string_values`` the text features arrive as one row per
     (customer, anchor, value) in ``__sv`` with its column index in ``__sj``;
-    otherwise as per-day sets that are merged here.
+    otherwise as per-day sets that are merged here.  With ``running`` the
+    label comes from running totals: the last lookback day's total ``C(w)``
+    and the total ``C(w + LA)`` carried by the lookahead row.
     """
     lb = F.col("__lb")
     cols = recipe.columns
@@ -136,7 +142,11 @@ def _merge(recipe: FeatureRecipe, with_labels: bool, string_values: bool = False
         return F.when(lb, c)
 
     out = [F.sum(on_lb(F.col(COUNT))).alias("__cnt")]
-    if with_labels:
+    if with_labels and running:
+        at_w = F.max(F.when(lb & (F.coalesce(F.col("__next"), F.lit(2**31 - 1)) > F.col(ANCHOR)), F.col("__cum")))
+        ahead = F.max(F.when(~lb, F.col("__cum")))
+        out.append((ahead - at_w).alias("__fv"))
+    elif with_labels:
         out.append(F.sum(F.when(~lb, F.col(VAL))).alias("__fv"))
     if recipe.recency_frequency:
         out += [F.max(on_lb(F.col(DAY))).alias("__last"), F.min(on_lb(F.col(DAY))).alias("__first")]
@@ -174,8 +184,9 @@ def _finish(
         F.date_add(w, window.lookahead).alias("lookahead_stop"),
     ]
     if with_labels:
-        fv = F.coalesce(F.col("__fv"), F.lit(0.0))
-        out += [fv.alias("future_value"), binary_label(fv, label_threshold).alias("future_value_classification")]
+        fv = F.coalesce(F.col("__fv"), F.lit(0).cast(MONEY))
+        label = F.when(fv > F.lit(label_threshold).cast(MONEY), F.lit(1)).otherwise(F.lit(0))
+        out += [fv.cast("double").alias("future_value"), label.alias("future_value_classification")]
     if split is not None:
         bucket = hash_bucket(F.col(CUST))
         if split.kind == "hash":
@@ -229,15 +240,25 @@ def rolling_table(
     """
     step = window.step_days
     d = F.col(DAY)
-    start = F.greatest(d - window.lookahead if with_labels else d, F.lit(lo))
-    stop = F.least(d + window.lookback, F.lit(hi))
     sets = [f"__set{j}" for j in range(len(recipe.columns.string))]
-    expanded = cd.drop(*sets).select("*", F.explode(_anchor_days(start, stop, lo, step)).alias(ANCHOR))
-    expanded = expanded.withColumn("__lb", F.col(DAY) <= F.col(ANCHOR))
+    days = cd.drop(*sets)
+    lookback = _anchor_days(F.greatest(d, F.lit(lo)), F.least(d + window.lookback, F.lit(hi)), lo, step)
+    tagged = F.transform(lookback, lambda x: F.struct(x.alias("w"), F.lit(True).alias("lb")))
+    if with_labels:
+        # Running value total per customer: the label of anchor w is C(w + LA) - C(w).
+        order = Window.partitionBy(CUST).orderBy(DAY)
+        days = days.withColumn("__cum", F.sum(VAL).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        days = days.withColumn("__next", F.lead(DAY).over(order))
+        nxt = F.coalesce(F.col("__next"), F.lit(2**31 - 1))
+        # Anchors whose w + LA falls on or after this day and before the next one.
+        ahead_hi = F.least(nxt - 1 - window.lookahead, d - 1, F.lit(hi))
+        ahead = _anchor_days(F.greatest(d - window.lookahead, F.lit(lo)), ahead_hi, lo, step)
+        tagged = F.concat(tagged, F.transform(ahead, lambda x: F.struct(x.alias("w"), F.lit(False).alias("lb"))))
+    expanded = days.select("*", F.explode(tagged).alias("__a")).select("*", F.col("__a.w").alias(ANCHOR), F.col("__a.lb").alias("__lb")).drop("__a")
     if sets:
         expanded = expanded.withColumn("__sj", F.lit(None).cast("int")).withColumn("__sv", F.lit(None).cast("string"))
         expanded = expanded.unionByName(_string_anchor_rows(cd, recipe, window, lo, hi), allowMissingColumns=True)
-    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(recipe, with_labels, string_values=True))
+    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(recipe, with_labels, string_values=True, running=True))
     return _finish(merged, recipe, window, with_labels, split, label_threshold)
 
 
@@ -331,17 +352,18 @@ def spine_labels(
         grid_days = F.array().cast("array<int>")
     else:
         grid_days = F.sequence(F.lit(lo), F.lit(hi))
-    grid = customers.select(CUST, F.explode(grid_days).alias(ANCHOR), F.lit(0.0).alias(VAL))
+    grid = customers.select(CUST, F.explode(grid_days).alias(ANCHOR), F.lit(0).cast(MONEY).alias(VAL))
     start = F.greatest(d - window.lookahead, F.lit(lo))
     stop = F.least(d - 1, F.lit(hi))
     contrib = cd.where(start <= stop).select(CUST, F.explode(F.sequence(start, stop)).alias(ANCHOR), F.col(VAL))
     fv = grid.unionByName(contrib).groupBy(CUST, ANCHOR).agg(F.sum(VAL).alias("__fv"))
     w = F.date_from_unix_date(F.col(ANCHOR))
+    label = F.when(F.col("__fv") > F.lit(label_threshold).cast(MONEY), F.lit(1)).otherwise(F.lit(0))
     return fv.select(
         F.col(CUST).alias("customer_id"),
         w.alias("window_date"),
         F.date_add(w, 1).alias("lookahead_start"),
         F.date_add(w, window.lookahead).alias("lookahead_stop"),
-        F.col("__fv").alias("future_value"),
-        binary_label(F.col("__fv"), label_threshold).alias("future_value_classification"),
+        F.col("__fv").cast("double").alias("future_value"),
+        label.cast("int").alias("future_value_classification"),
     )

@@ -116,6 +116,11 @@ def bin_calibration(spark: SparkSession, source_dir: str, bins: int = 10) -> Dat
     )
 
 
+def calibration_long_form(calibration: DataFrame) -> DataFrame:
+    """Bin calibration as (bin, series, value) rows, one series per mean, for charts."""
+    return calibration.unpivot("bin", ["mean_predicted_value", "mean_future_value"], "series", "value")
+
+
 def realised_values(rows: DataFrame, orders: DataFrame, customer_col: str = "customer_id", date_col: str = "order_date", value_col: str = "Total") -> DataFrame:
     """What each row's customer spent in ``[lookahead_start, lookahead_stop]``, from the transactions.
 

@@ -6,7 +6,7 @@ WITH ranked AS (
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),
 tx AS (
-    SELECT CAST(customer_id AS VARCHAR) AS customer_id, day, Total, sales_channel, COALESCE(Total, 0) AS v
+    SELECT CAST(customer_id AS VARCHAR) AS customer_id, day, Total, sales_channel, COALESCE(TRY_CAST(Total AS DECIMAL(38,10)), 0) AS v
     FROM ranked WHERE rn = 1
 ),
 bounds AS (SELECT MIN(day) AS lo, MAX(day) - 365 AS hi FROM tx),

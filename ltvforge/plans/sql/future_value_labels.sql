@@ -1,7 +1,7 @@
 -- Future value and label for every ordering customer on every spine day.
 WITH tx AS (
     SELECT CAST(customer_id AS VARCHAR) AS customer_id,
-           CAST(timezone('UTC', order_date) AS DATE) AS day, COALESCE(Total, 0) AS v
+           CAST(timezone('UTC', order_date) AS DATE) AS day, COALESCE(TRY_CAST(Total AS DECIMAL(38,10)), 0) AS v
     FROM retail_orders
 ),
 bounds AS (SELECT MIN(day) + 365 AS lo, MAX(day) - 365 AS hi FROM tx),

@@ -218,3 +218,8 @@ def future_value_labels(
     if lo is None:
         return pit.spine_labels(cd, customers, window, 0, -1, label_threshold)
     return pit.spine_labels(cd, customers, window, lo + window.lookback, hi - window.lookahead, label_threshold)
+
+
+def restore_source_names(df: DataFrame, renames: dict[str, str]) -> DataFrame:
+    """Rename generated features back to source names (``avg_Total`` to ``Total``) for one-order snapshots."""
+    return df.withColumnsRenamed(renames)
