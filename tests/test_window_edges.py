@@ -92,3 +92,25 @@ def test_rows_after_the_lookahead_do_not_change_rows(spark, tx):
     extended = _rows(tables.rolling_training_table(tx.unionByName(late), SPEC, WINDOW))
     for key in [(1, 3), (1, 4), (2, 3), (2, 4), (2, 5)]:
         assert extended[key] == base[key]
+
+
+def test_result_does_not_depend_on_partitioning(spark, tx):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = _rows(tables.rolling_training_table(tx.repartition(5), SPEC, WINDOW))
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = _rows(tables.rolling_training_table(tx.coalesce(1), SPEC, WINDOW))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
+
+
+def test_no_customer_spans_two_splits(spark):
+    import os
+
+    from ltvforge.plans import retail
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = retail.rolling_training(spark, folder)
+    assert rows.groupBy("customer_id").agg({"predefined_split_column": "count_distinct"}).where("`count(DISTINCT predefined_split_column)` > 1").count() == 0
