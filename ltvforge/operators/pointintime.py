@@ -255,10 +255,22 @@ def rolling_table(
         ahead = _anchor_days(F.greatest(d - window.lookahead, F.lit(lo)), ahead_hi, lo, step)
         tagged = F.concat(tagged, F.transform(ahead, lambda x: F.struct(x.alias("w"), F.lit(False).alias("lb"))))
     expanded = days.select("*", F.explode(tagged).alias("__a")).select("*", F.col("__a.w").alias(ANCHOR), F.col("__a.lb").alias("__lb")).drop("__a")
+    numeric_recipe = FeatureRecipe(
+        FeatureColumns(recipe.columns.numeric, recipe.columns.boolean, (), recipe.columns.skipped),
+        recipe.numeric_aggs, recipe.string_aggs, recipe.recency_frequency,
+    )
+    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(numeric_recipe, with_labels, running=True))
     if sets:
-        expanded = expanded.withColumn("__sj", F.lit(None).cast("int")).withColumn("__sv", F.lit(None).cast("string"))
-        expanded = expanded.unionByName(_string_anchor_rows(cd, recipe, window, lo, hi), allowMissingColumns=True)
-    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(recipe, with_labels, string_values=True, running=True))
+        # Text lists aggregate separately over narrow (customer, anchor, value) rows,
+        # so the wide numeric partials stay in a code-generated hash aggregate.
+        values = _string_anchor_rows(cd, recipe, window, lo, hi)
+        lists = values.groupBy(CUST, ANCHOR).agg(
+            *[F.collect_list(F.when(F.col("__sj") == j, F.col("__sv"))).alias(s) for j, s in enumerate(sets)]
+        )
+        # The list side grows with the expansion, which size estimates do not see: never broadcast it.
+        merged = merged.join(lists.hint("merge"), [CUST, ANCHOR], "left")
+        empty = F.array().cast("array<string>")
+        merged = merged.select(*[c for c in merged.columns if c not in sets], *[F.coalesce(F.col(s), empty).alias(s) for s in sets])
     return _finish(merged, recipe, window, with_labels, split, label_threshold)
 
 

@@ -113,4 +113,7 @@ def test_no_customer_spans_two_splits(spark):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     rows = retail.rolling_training(spark, folder)
-    assert rows.groupBy("customer_id").agg({"predefined_split_column": "count_distinct"}).where("`count(DISTINCT predefined_split_column)` > 1").count() == 0
+    from pyspark.sql import functions as F
+
+    spans = rows.groupBy("customer_id").agg(F.count_distinct("predefined_split_column").alias("n"))
+    assert spans.where("n > 1").count() == 0
