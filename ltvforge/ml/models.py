@@ -24,7 +24,7 @@ FAMILIES = ("random_forest", "boosted_trees", "leaf_capped_boosted_trees")
 
 # Default settings inside each family's search space.
 DEFAULT_PARAMS = {
-    "random_forest": {"n_estimators": 100, "max_depth": 8, "min_samples_split": 2, "min_samples_leaf": 2, "max_features": "sqrt"},
+    "random_forest": {"n_estimators": 100, "max_depth": 6, "min_samples_split": 2, "min_samples_leaf": 2, "max_features": "sqrt"},
     "boosted_trees": {
         "n_estimators": 100, "learning_rate": 0.1, "max_depth": 4, "min_child_weight": 1,
         "subsample": 0.8, "colsample_bytree": 0.8,

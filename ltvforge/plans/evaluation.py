@@ -121,6 +121,11 @@ def calibration_long_form(calibration: DataFrame) -> DataFrame:
     return calibration.unpivot("bin", ["mean_predicted_value", "mean_future_value"], "series", "value")
 
 
+def bin_calibration_long(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+    """The stand-in's bin calibration as (bin, series, value) rows for charting."""
+    return calibration_long_form(bin_calibration(spark, source_dir, bins))
+
+
 def realised_values(rows: DataFrame, orders: DataFrame, customer_col: str = "customer_id", date_col: str = "order_date", value_col: str = "Total") -> DataFrame:
     """What each row's customer spent in ``[lookahead_start, lookahead_stop]``, from the transactions.
 

@@ -233,13 +233,7 @@ def feature_importance_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_importance(bundle, design.names)
 
 
-def two_step_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Classifier for buying again times a regressor fitted on positive TRAIN rows.
-
-    Writes the separate metrics of each step to ``two_step_metrics``: binary
-    metrics of the classifier on all TEST rows and regression metrics of the
-    regressor on TEST rows whose label is 1.
-    """
+def _two_step(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = evaluation.training_rows(spark, source_dir)
     train, test = _train(rows), evaluation.split_rows(rows, "TEST")
     classifier, _ = tree_bundle(train, "random_forest", models.CLASSIFICATION)
@@ -254,13 +248,31 @@ def two_step_model(spark: SparkSession, source_dir: str) -> DataFrame:
     step2 = metrics.regression_metrics(
         values.join(labelled.where("future_value_classification = 1"), list(KEYS)), "future_value", "conditional_value"
     )
-    report = step1.select(F.lit("classifier").alias("step"), F.to_json(F.struct("*")).alias("metrics")).unionByName(
-        step2.select(F.lit("regressor").alias("step"), F.to_json(F.struct("*")).alias("metrics"))
+    report = step1.withColumn("step", F.lit("classifier")).unionByName(
+        step2.withColumn("step", F.lit("regressor")), allowMissingColumns=True
     )
+    cols = ["step", "rows", "accuracy", "precision", "recall", "f1", "mae", "mape", "rmse", "r2"]
+    return out, report.select(*cols)
+
+
+def two_step_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classifier for buying again times a regressor fitted on positive TRAIN rows.
+
+    Also writes the separate metrics of each step to ``two_step_metrics``.
+    """
+    out, report = _two_step(spark, source_dir)
     replace_table(report, "two_step_metrics")
     return out
 
 
+def two_step_step_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each step of the two-step model evaluated on its own: binary metrics of the
+    classifier on all TEST rows, regression metrics of the regressor on TEST rows
+    whose customer bought again."""
+    _, report = _two_step(spark, source_dir)
+    return report
+
+
 # ---------------------------------------------------------------- bundles and scoring
 
 REGRESSION_BUNDLE = "random_forest_regression"
