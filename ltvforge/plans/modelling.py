@@ -101,7 +101,9 @@ def feature_selection_apply(spark: SparkSession, source_dir: str, k: int = 5) ->
     rows = evaluation.training_rows(spark, source_dir)
     selector = selection.FeatureSelector()
     selector.fit_scores(selection.f_regression_scores(_train(rows), NUMERIC_FEATURES, "future_value", k))
-    log.info("selected features: %s", selector.selected_features())
+    kept = selector.selected_features()
+    log.info("selected features: %s", kept)
+    replace_table(spark.createDataFrame([(n, i + 1) for i, n in enumerate(kept)], "feature string, rank int"), "selected_features")
     return selector.long_form(rows, KEYS)
 
 

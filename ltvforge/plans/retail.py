@@ -107,8 +107,10 @@ def first_order_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-order-only preset: first order per customer-day, zero lookback, averages and lists only."""
     raw = orders(spark, source_dir)
     kept = cleaning.first_order_of_day(raw)
-    removed = raw.count() - kept.count()
-    log.info("first-order filter removed %d rows", removed)
+    before, after = raw.count(), kept.count()
+    log.info("first-order filter removed %d rows", before - after)
+    report = spark.createDataFrame([(before, after, before - after)], "rows_in bigint, rows_kept bigint, rows_removed bigint")
+    replace_table(report, "first_order_filter_report")
     df = tables.rolling_training_table(
         kept.select("customer_id", "order_date", "Total", "sales_channel"),
         ORDER_SPEC,
