@@ -109,8 +109,11 @@ def _partials(recipe: FeatureRecipe) -> list[Column]:
     out = [F.count(F.lit(1)).alias(COUNT), F.sum(VAL).alias(VAL)]
     for i, c in enumerate(cols.numeric + cols.boolean):
         x = F.col(c).cast("int") if c in cols.boolean else F.col(c)
+        # Floating amounts are summed as exact decimals: the result then does not
+        # depend on summation order, so it is the same under any partitioning.
+        exact = F.expr(f"try_cast(`{c}` AS {MONEY})") if c in cols.floating else x
         out += [
-            F.sum(x).alias(f"__s{i}"),
+            F.sum(exact).alias(f"__s{i}"),
             F.count(x).alias(f"__k{i}"),
             F.max(x).alias(f"__hi{i}"),
             F.min(x).alias(f"__lo{i}"),
@@ -204,10 +207,11 @@ def _finish(
         ]
     for i, c in enumerate(cols.numeric + cols.boolean):
         for agg in recipe.numeric_aggs:
+            total = F.col(f"__s{i}").cast("double") if c in cols.floating else F.col(f"__s{i}")
             if agg == "avg":
-                expr = F.when(F.col(f"__k{i}") > 0, F.col(f"__s{i}") / F.col(f"__k{i}"))
+                expr = F.when(F.col(f"__k{i}") > 0, total.cast("double") / F.col(f"__k{i}"))
             elif agg == "sum":
-                expr = F.when(F.col(f"__k{i}") > 0, F.col(f"__s{i}"))
+                expr = F.when(F.col(f"__k{i}") > 0, total)
             elif agg == "max":
                 expr = F.col(f"__hi{i}")
             else:
@@ -256,7 +260,7 @@ def rolling_table(
         tagged = F.concat(tagged, F.transform(ahead, lambda x: F.struct(x.alias("w"), F.lit(False).alias("lb"))))
     expanded = days.select("*", F.explode(tagged).alias("__a")).select("*", F.col("__a.w").alias(ANCHOR), F.col("__a.lb").alias("__lb")).drop("__a")
     numeric_recipe = FeatureRecipe(
-        FeatureColumns(recipe.columns.numeric, recipe.columns.boolean, (), recipe.columns.skipped),
+        FeatureColumns(recipe.columns.numeric, recipe.columns.boolean, (), recipe.columns.skipped, recipe.columns.floating),
         recipe.numeric_aggs, recipe.string_aggs, recipe.recency_frequency,
     )
     merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(numeric_recipe, with_labels, running=True))

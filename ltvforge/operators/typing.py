@@ -23,6 +23,7 @@ class FeatureColumns:
     boolean: tuple[str, ...] = ()
     string: tuple[str, ...] = ()
     skipped: tuple[str, ...] = ()
+    floating: tuple[str, ...] = ()
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -51,15 +52,17 @@ def detect_feature_columns(
     reported as skipped.  Raises when no feature column remains.
     """
     dropped = {spec.customer_col, spec.date_col, *spec.ignore, *ignore}
-    numeric, boolean, string, skipped = [], [], [], []
+    numeric, boolean, string, skipped, floating = [], [], [], [], []
     for field in df.schema.fields:
         if field.name in dropped:
             continue
         kind = kind_of(field.dataType)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            floating.append(field.name)
         {NUMERIC: numeric, BOOLEAN: boolean, STRING: string, SKIPPED: skipped}[kind].append(
             field.name
         )
-    cols = FeatureColumns(tuple(numeric), tuple(boolean), tuple(string), tuple(skipped))
+    cols = FeatureColumns(tuple(numeric), tuple(boolean), tuple(string), tuple(skipped), tuple(floating))
     if not cols.features:
         raise ValueError("no feature columns: every column is a role, ignored or of an unusable type")
     return cols

@@ -26,6 +26,6 @@ SELECT a.customer_id,
        CASE WHEN CAST(('0x' || substr(md5(a.customer_id), 1, 8)) AS BIGINT) % 100 <= 15 THEN 'TEST'
             WHEN CAST(('0x' || substr(md5(a.customer_id), 1, 8)) AS BIGINT) % 100 <= 30 THEN 'VALIDATE'
             ELSE 'TRAIN' END AS predefined_split_column,
-       a.Total AS avg_Total,
+       CAST(CAST(a.Total AS DECIMAL(38,10)) AS DOUBLE) AS avg_Total,
        trim(a.sales_channel) AS unique_list_sales_channel
 FROM anchors a LEFT JOIN labels l ON l.customer_id = a.customer_id AND l.w = a.day
