@@ -109,3 +109,40 @@ def average_ranks(df: DataFrame, value: str, name: str, groups: Sequence[str] =
     ranked = running_sums(counts, [F.col(value)], {"__r": F.col("__cnt")}, groups, **kw)
     ranked = ranked.select(*groups, value, (F.col("__r_before") + (F.col("__cnt") + 1) / 2.0).alias(name))
     return df.join(ranked, [*groups, value])
+
+
+def exact_quantiles(
+    df: DataFrame, value: str, quantiles: Sequence[float], rows_per_bucket: int = ROWS_PER_BUCKET
+) -> list[float | None]:
+    """Linearly interpolated quantiles of ``value`` (NULLs skipped), exact at any size.
+
+    Works on distinct values with their counts, so no task holds all values
+    and heavy ties cost one row: running counts locate the values at ranks
+    ``floor(h)`` and ``ceil(h)`` with ``h = (n - 1) * q``, which are then
+    interpolated on the driver (two scalars per quantile).
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("__x")).agg(
+        F.count(F.lit(1)).alias("__cnt")
+    )
+    ranked = running_sums(counts, [F.col("__x")], {"__r": F.col("__cnt")}, rows_per_bucket=rows_per_bucket)
+    n = counts.agg(F.sum("__cnt")).first()[0]
+    if not n:
+        return [None for _ in quantiles]
+    wanted = sorted({int(math.floor((n - 1) * q)) for q in quantiles} | {int(math.ceil((n - 1) * q)) for q in quantiles})
+    hit = F.lit(False)
+    for k in wanted:
+        hit = hit | ((F.col("__r_before") <= k) & (F.lit(k) < F.col("__r_before") + F.col("__cnt")))
+    found = ranked.where(hit).select("__x", "__r_before", "__cnt").collect()
+
+    def at(k: int) -> float:
+        for r in found:
+            if r["__r_before"] <= k < r["__r_before"] + r["__cnt"]:
+                return r["__x"]
+        raise RuntimeError(f"rank {k} not found")
+
+    out = []
+    for q in quantiles:
+        h = (n - 1) * q
+        lo, hi = at(int(math.floor(h))), at(int(math.ceil(h)))
+        out.append(lo + (hi - lo) * (h - math.floor(h)))
+    return out

@@ -31,3 +31,19 @@ def test_average_ranks_match_pandas(spark, rows_per_bucket):
     pdf = pd.DataFrame(rows, columns=["id", "y"])
     pdf["ry"] = pdf["y"].rank(method="average")
     assert got == dict(zip(pdf["id"], pdf["ry"]))
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7])
+def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
+    import numpy as np
+
+    from ltvforge.operators import ranking
+
+    rng = random.Random(11)
+    # Heavy ties at 0 plus NULLs, which are skipped.
+    vals = [0.0] * 40 + [round(rng.uniform(-5, 50), 2) for _ in range(61)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = ranking.exact_quantiles(df, "x", [0.25, 0.5, 0.75, 0.0, 1.0], rows_per_bucket=rows_per_bucket)
+    expected = np.quantile([v for v in vals if v is not None], [0.25, 0.5, 0.75, 0.0, 1.0])
+    assert np.allclose(got, expected)
+    assert ranking.exact_quantiles(df.where("x is null"), "x", [0.5]) == [None]
