@@ -54,6 +54,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
             if not match[0].startswith(("<!", "<?")) and not out:
                 yield "text", match[0], marked > 0
             continue
+        left_out = out > 0
         if match[1]:
             if any(name == o[0] for o in open_):
                 while True:
@@ -74,7 +75,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
             open_.append((name, beside, name in MARKED))
             out += beside
             marked += name in MARKED
-        if not out:
+        if not (out or left_out):
             yield "tag", name, marked > 0
 
 

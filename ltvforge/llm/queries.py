@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ltvforge.llm import decontamination, html, lengths, licenses, packing, quality
+from ltvforge.llm import (
+    decontamination,
+    html,
+    language_model,
+    lengths,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    substrings,
+)
 from ltvforge.sources.tables import read_table
 
 
@@ -39,3 +51,23 @@ def token_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality.quality_scores(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document keeps once strings of 100 bytes that stand earlier are removed."""
+    return substrings.remove_repeats(read_table(spark, source_dir, "documents")).drop("kept_text")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the corpus."""
+    return language_model.score_texts(read_table(spark, source_dir, "documents"))
