@@ -9,8 +9,8 @@ that agree on ``length`` bytes.
 Sorting every suffix of a corpus would move each byte a hundred times.  Instead,
 every string of ``length`` bytes is represented by its smallest gram (the same one
 wherever the string stands).  Only strings whose gram occurs more than once can
-repeat, and strings with equal grams meet in one partition, where their suffixes are
-sorted.
+repeat, and strings with equal grams meet in one partition.  Where all that a gram represents is the same in two places, the later one
+goes as a whole; the bytes of the others are fetched and their suffixes are sorted.
 """
 
 from __future__ import annotations
@@ -35,11 +35,12 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(gram hash, document, first start, starts, gram place after the first start) of each run of
-    starts in a document that share a representative gram."""
+    """Each run of starts in a document that share a representative gram: the gram's hash, a hash of all
+    bytes of the run's strings, the document, the first start, the number of starts and the gram's place."""
     run = length - GRAM + 1
     at = np.arange(max(0, len(data) - GRAM + 1))
-    grams = mix(span_hash(prefix_hash(data, CASED), at, at + GRAM))
+    prefix = prefix_hash(data, CASED)
+    grams = mix(span_hash(prefix, at, at + GRAM))
     best = (sliding_min((grams & ~_LOW) | at.astype(np.uint64), run) & _LOW).astype(np.int64)
     document = np.searchsorted(offsets, np.arange(len(best)), side="right") - 1
     valid = np.arange(len(best)) + length <= offsets[document + 1] if len(best) else np.zeros(0, bool)
@@ -48,17 +49,21 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (document[1:] != document[:-1])])) if len(start) else start
     first, doc = start[new], document[new]
     count = np.diff(np.append(new, len(start)))
-    return grams[place[new]], doc, first - offsets[doc], count, place[new] - first
+    shift = place[new] - first
+    whole = mix(span_hash(prefix, first, first + count - 1 + length) + (count << 10 | shift).astype(np.uint64))
+    return grams[place[new]], whole, doc, first - offsets[doc], count, shift
 
 
 def _find_anchors(length: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch):
-                gram, doc, first, count, shift = anchors(data, offsets, length)
+                gram, whole, doc, first, count, shift = anchors(data, offsets, length)
                 ids = batch.column(0).slice(row, end - row).take(pa.array(doc))
                 packed = (first << 20) | (count << 10) | shift
-                yield pa.RecordBatch.from_arrays([ids, pa.array(gram.view(np.int64)), pa.array(packed)], names=["id", "gram", "run"])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(packed)], names=["id", "gram", "whole", "run"]
+                )
 
     return find
 
@@ -84,24 +89,38 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.T
         yield pa.Table.from_batches(waiting)
 
 
-def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose gram the row before or after also has; one row is held back between batches."""
-    last: pa.RecordBatch | None = None
-    before = None
+def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop runs that cannot repeat; ``copy`` tells those that repeat as a whole from those to be looked at.
+
+    Rows come by gram, then ``whole``, then place.  The first row of each ``whole``
+    stays if another ``whole`` has its gram; one is held back until the next is known.
+    """
+    before = (None, None)
+    held: pa.RecordBatch | None = None
+    held_before = None
+    flagged = lambda rows, copy: rows.append_column("copy", pa.array(np.full(rows.num_rows, copy)))
     for batch in batches:
         if not batch.num_rows:
             continue
-        if last is not None:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        gram = batch.column("gram").to_numpy()
-        same = np.zeros(len(gram) + 1, bool)
-        same[1:-1] = gram[1:] == gram[:-1]
-        same[0] = before is not None and before == gram[0]
-        yield batch.slice(0, len(gram) - 1).filter(pa.array((same[:-1] | same[1:])[:-1]))
-        last = batch.slice(len(gram) - 1)
-        before = gram[-2] if len(gram) > 1 else before
-    if last is not None and before is not None and before == last.column("gram")[0].as_py():
-        yield last
+        gram, whole = batch.column("gram").to_numpy(), batch.column("whole").to_numpy()
+        same = np.empty(len(gram), bool)
+        same[0] = before == (gram[0], whole[0])
+        same[1:] = (gram[1:] == gram[:-1]) & (whole[1:] == whole[:-1])
+        before = (gram[-1], whole[-1])
+        yield flagged(batch.filter(pa.array(same)), True)
+        firsts = batch.filter(pa.array(~same))
+        if held is not None:
+            firsts = pa.Table.from_batches([held, firsts]).combine_chunks().to_batches()[0]
+        if not firsts.num_rows:
+            continue
+        gram = firsts.column("gram").to_numpy()
+        near = np.zeros(len(gram) + 1, bool)
+        near[1:-1] = gram[1:] == gram[:-1]
+        near[0] = held_before == gram[0]
+        yield flagged(firsts.slice(0, len(gram) - 1).filter(pa.array((near[:-1] | near[1:])[:-1])), False)
+        held, held_before = firsts.slice(len(gram) - 1), gram[-2] if len(gram) > 1 else held_before
+    if held is not None and held_before == held.column("gram")[0].as_py():
+        yield flagged(held, False)
 
 
 def _cut_strings(length: int) -> Callable:
@@ -190,17 +209,25 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = documents.schema["id"]
     fields = lambda *more: T.StructType([kind, *(T.StructField(n, t) for n, t in more)])
     long_ = T.LongType()
-    found = documents.mapInArrow(
-        _find_anchors(length), fields(("gram", long_), ("run", long_))
+    found = documents.mapInArrow(_find_anchors(length), fields(("gram", long_), ("whole", long_), ("run", long_)))
+    sorted_out = (
+        found.repartition("gram")
+        .sortWithinPartitions("gram", "whole", "id", "run")
+        .mapInArrow(_sort_out, fields(("gram", long_), ("whole", long_), ("run", long_), ("copy", T.BooleanType())))
+    )
+    start = F.shiftright("run", 20)
+    copies = sorted_out.where("copy").select(
+        "id", start.alias("start"), (start + F.shiftright("run", 10).bitwiseAND(1023) - 1 + length).alias("end")
     )
-    repeated = found.repartition("gram").sortWithinPartitions("gram").mapInArrow(_keep_repeated, found.schema)
-    by_document = repeated.groupBy("id").agg(F.collect_list(F.struct("gram", "run")).alias("runs"))
-    strings = documents.join(by_document, "id").mapInArrow(
+    by_document = sorted_out.where("not copy").groupBy("id").agg(F.collect_list(F.struct("gram", "run")).alias("runs"))
+    # A left join, as in remove_repeats, so that both use the same shuffle of the texts.
+    strings = documents.join(by_document, "id", "left").mapInArrow(
         _cut_strings(length), fields(("gram", long_), ("run", long_), ("bytes", T.BinaryType()))
     )
-    return strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    repeats = strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         _find_repeats(length), fields(("start", long_), ("end", long_))
     )
+    return copies.union(repeats)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
