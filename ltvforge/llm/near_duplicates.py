@@ -29,8 +29,8 @@ CLASSES = 1 << 16
 LEVELS, STEP = 32, 0.25
 #: In a packed shingle the low bits hold its count (or, while sorting, its document).
 _LOW = np.uint64((1 << 20) - 1)
-#: In larger groups that share a band, documents are compared with the best-connected one first.
-SMALL_GROUP = 8
+#: Larger groups that share a band are compared with their best-connected documents, not pair by pair.
+SMALL_GROUP = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +159,11 @@ def near_duplicate_classes(
 
     Two documents are linked when the weighted Jaccard similarity of their five-word
     shingles is at least ``least``, or when their words are the same; classes are the
-    connected components.  Texts without words, null ones included, are alone in their
+    connected components.  In a group of more than a few texts that share a band, each
+    is compared with the text that shares most bands with others, and with a second one
+    outside that one's class, so the work grows with the group and not with its square;
+    two texts that meet in such groups only, and that neither hub resembles, stay
+    apart.  Texts without words, null ones included, are alone in their
     class; texts of under five words are linked to equal ones only.  Ids must be
     unique; other columns are not read.
     """
@@ -197,7 +201,7 @@ def near_duplicate_classes(
     ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
     members = members.join(ties, "id")
     hubs = members.groupBy("band").agg(F.max_by("id", F.struct("ties", "id")).alias("hub"))
-    members = members.join(hubs, "band").select("band", "id", "n", "hub").checkpoint()
+    members = members.join(hubs, "band").select("band", "id", "n", "ties", "hub").checkpoint()
     ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     small = members.where(F.col("n") <= SMALL_GROUP).select("band", "id")
     pairs = small.join(small.select("band", F.col("id").alias("other")), "band").where("id < other").select(*ordered("id", "other"))
@@ -213,18 +217,15 @@ def near_duplicate_classes(
 
     links = linked(pairs.distinct().checkpoint())
     labels = components(links)
-    # In a large group, whoever is not yet in the class of its hub is compared with the members of other classes.
+    # In a large group, whoever is outside the class of its hub is compared with a second hub from outside it.
     large = members.where(F.col("n") > SMALL_GROUP).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     hub_label = labels.select(F.col("id").alias("hub"), F.col("label").alias("hub_label"))
-    large = large.join(hub_label, "hub", "left").withColumn("hub_label", F.coalesce("hub_label", "hub"))
-    apart = large.where("label != hub_label").select("band", F.col("id").alias("other"), F.col("label").alias("other_label"))
-    more = (
-        large.join(apart, "band")
-        .where((F.col("label") != F.col("other_label")) & (F.col("id") != F.col("hub")))
-        .select(*ordered("id", "other"))
-        .distinct()
-        .checkpoint()
+    large = large.join(hub_label, "hub", "left").withColumn("hub_label", F.coalesce("hub_label", "hub")).checkpoint()
+    second = large.where("label != hub_label").groupBy("band").agg(
+        F.max_by(F.struct("id", "label"), F.struct("ties", "id")).alias("second")
     )
+    more = large.join(second, "band").where((F.col("label") != F.col("second.label")) & (F.col("id") != F.col("hub")))
+    more = more.select(*ordered("id", "second.id")).distinct().checkpoint()
     if not more.isEmpty():
         labels = components(links.union(linked(more)))
     return (
