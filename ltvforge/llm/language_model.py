@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from ltvforge.llm.quality import is_held_out
 from ltvforge.llm.words import FOLDED, TOKEN_BYTES, mix, prefix_hash, span_hash, text_blocks, word_spans
-from ltvforge.session import checkpoint_dir
 
 BLOCK_TEXT = 8 << 20
 END = np.uint64(0xA0761D6478BD642F)
@@ -104,8 +103,9 @@ def _total(table: pa.Table) -> pa.Table:
     })
 
 
-def _score(tokens: int, distinct: int, prior: float):
+def _score(prior: float):
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, distinct = answers["all_tokens"][0].as_py(), answers["all_distinct"][0].as_py()
         single, pairs, first = read_tokens(documents)
         asked = _distinct(single, pairs)
         answers = answers.sort_by("bucket")
@@ -149,7 +149,6 @@ def score_texts(
     Null and empty texts consist of their end.  Repeated rows are learned from and
     scored as often as they occur; other columns are not read.
     """
-    checkpoint_dir(documents.sparkSession)
     rows = documents.select(
         F.col(id_col).alias("id"),
         F.coalesce(is_held_out(fold=1), F.lit(False)).alias("held_out") if id_col == "doc_id" else F.lit(False).alias("held_out"),
@@ -163,9 +162,11 @@ def score_texts(
     answers = (
         asked.groupBy("bucket")
         .applyInArrow(_total, fields(block=long_, bucket=long_, counts=binary, tokens=long_, distinct=long_))
-        .checkpoint()
+        .withColumn("model", F.lit(1))
     )
-    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    # One row for the whole model.  Everything stays one plan, in which the texts are shuffled once.
+    size = answers.groupBy("model").agg(F.sum("tokens").alias("all_tokens"), F.sum("distinct").alias("all_distinct"))
+    answers = answers.join(F.broadcast(size), "model")
     schema = fields(
         id=rows.schema["id"].dataType, held_out=T.BooleanType(), n_tokens=long_, n_known=long_, train_tokens=long_,
         base_score=T.DoubleType(), score=T.DoubleType(),
@@ -173,6 +174,6 @@ def score_texts(
     return (
         rows.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_score(tokens, distinct, prior), schema)
+        .applyInArrow(_score(prior), schema)
         .withColumnRenamed("id", id_col)
     )
