@@ -3,7 +3,7 @@
 Every family is an MLlib estimator, so fitting and scoring run on the
 executors.  Tree ensembles cover random forests and two gradient-boosting
 families: depth-limited boosting and leaf-limited boosting (a leaf budget
-``L`` caps the depth at ``ceil(log2 L)``).  Boosted families may stop early
+``L`` caps the depth at ``floor(log2 L)``).  Boosted families may stop early
 on VALIDATE rows through MLlib's validation indicator.
 """
 
@@ -12,8 +12,13 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ltvforge.ml.selection import log2_depth
 
@@ -123,3 +128,22 @@ def logistic_regression(features_col: str, label_col: str, max_iter: int = 1000)
         featuresCol=features_col, labelCol=label_col, regParam=0.0, elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10, family="binomial",
     )
+
+
+class NoUniqueFitError(ValueError):
+    """The data do not determine the coefficients."""
+
+
+def check_independent(rows: DataFrame, features_col: str) -> None:
+    """Raise unless the features are linearly independent of each other and of the intercept."""
+    matrix = Correlation.corr(rows, features_col).first()[0].toArray()
+    if np.isnan(matrix).any() or np.linalg.eigvalsh(matrix)[0] < 1e-9:
+        raise NoUniqueFitError("some features are constant or linear combinations of others")
+
+
+def check_overlap(scored: DataFrame, label_col: str) -> None:
+    """Raise when a fitted logistic model separates the classes, where no finite coefficients are best."""
+    margin = vector_to_array("rawPrediction")[1] * F.when(F.col(label_col) > 0, 1.0).otherwise(-1.0)
+    least, classes = scored.agg(F.min(margin), F.count_distinct(label_col)).first()
+    if classes < 2 or least > 0:
+        raise NoUniqueFitError("the features separate the classes, or there is only one")

@@ -72,7 +72,8 @@ def mutual_info_scores(
     """Mutual information (nats) between each feature and the target, from quantile bins.
 
     Numeric features (and a continuous target) are cut into ``bins``
-    approximate-quantile bins fitted on ``train``; NULL is a bin of its own.
+    approximate-quantile bins fitted on ``train``; NULL is a bin of its own.  A
+    column of at most ``bins`` values keeps each as a bin, so a rare flag counts.
     Joint counts come from one ``groupBy`` over the unpivoted rows, so the
     work is a single shuffle of (feature, bin, target bin) keys.  ``exprs``
     optionally gives the column expression of each named feature.
@@ -87,8 +88,15 @@ def mutual_info_scores(
     if not discrete_target:
         ins.append("__y")
         outs.append("__yb")
-    disc = QuantileDiscretizer(inputCols=ins, outputCols=outs, numBuckets=bins, handleInvalid="keep", relativeError=1e-3)
-    binned = disc.fit(data).transform(data)
+    distinct = data.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in ins]).first()
+    few = [(i, o) for i, o in zip(ins, outs) if distinct[i] <= bins]
+    many = [(i, o) for i, o in zip(ins, outs) if distinct[i] > bins]
+    binned = data.withColumns({o: F.col(i) for i, o in few})
+    if many:
+        disc = QuantileDiscretizer(
+            inputCols=[i for i, _ in many], outputCols=[o for _, o in many], numBuckets=bins, handleInvalid="keep", relativeError=1e-3
+        )
+        binned = disc.fit(binned).transform(binned)
     ybin = F.col("__yb") if not discrete_target else F.col("__y")
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"__b{i}").alias("xb")) for i, c in enumerate(feats)])
     long = binned.select(ybin.alias("yb"), F.explode(pairs).alias("__p")).select("__p.feature", "__p.xb", "yb")
@@ -143,10 +151,8 @@ class FeatureSelector:
         return rows.select(*keys, F.expr(f"stack({len(kept)}, {stacked}) as (feature, value)"))
 
 
-def top_k_by_score(ranked_names: Sequence[str], k: int) -> list[str]:
-    return list(ranked_names[: max(0, min(k, len(ranked_names)))])
-
-
 def log2_depth(leaves: int) -> int:
-    """Depth that bounds a binary tree to ``leaves`` leaves."""
-    return max(1, math.ceil(math.log2(leaves)))
+    """The largest depth at which a binary tree has at most ``leaves`` leaves."""
+    if leaves < 2:
+        raise ValueError("a tree that splits has at least two leaves")
+    return int(math.log2(leaves))

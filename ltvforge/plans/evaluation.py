@@ -38,9 +38,11 @@ def training_rows(spark: SparkSession, source_dir: str, window: WindowSpec = Win
     """The rolling training table over the shop's orders, checkpointed to cut its lineage.
 
     The checkpoint (in the session's shared checkpoint folder) is reused by
-    later jobs of the same application on the same source folder.
+    later jobs of the same application until the order files change.
     """
-    key = (spark.sparkContext.applicationId, source_dir, window)
+    files = retail.orders(spark, source_dir).select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+    version = files.agg(F.count("*"), F.max("file_modification_time"), F.sum(F.xxhash64("file_path").cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, source_dir, window, tuple(version))
     if key not in _MATERIALISED:
         checkpoint_dir(spark)
         df = tables.rolling_training_table(retail.order_features(spark, source_dir), retail.ORDER_SPEC, window)
@@ -67,11 +69,12 @@ def evaluation_row(
     prediction_col: str = "predicted_value",
     number_bins: int = 10,
     round_places: int = 2,
+    started: dt.datetime | None = None,
 ) -> DataFrame:
     """One evaluation row of a scored TEST set: ranking, error and top-share metrics, rounded."""
     if number_bins < 2:
         raise ValueError("number of bins must be at least 2")
-    time_run = dt.datetime.now().strftime("%d/%m/%Y %H:%M:%S")
+    time_run = (started or dt.datetime.now()).strftime("%d/%m/%Y %H:%M:%S")
     m = metrics.ranking_metrics(scored.select("customer_id", "window_date", F.col("future_value").alias("y"), F.col(prediction_col).alias("p")))
     return m.select(
         F.lit(time_run).alias("time_run"),
@@ -91,7 +94,8 @@ def log_evaluation(row: DataFrame, log_table: str = "evaluation_log") -> DataFra
 
 def evaluation_report(spark: SparkSession, source_dir: str, model_id: str = STAND_IN, number_bins: int = 10) -> DataFrame:
     """Score TEST with the stand-in and append one rounded evaluation row to the log."""
-    row = evaluation_row(test_predictions(spark, source_dir), model_id, number_bins=number_bins)
+    started = dt.datetime.now()
+    row = evaluation_row(test_predictions(spark, source_dir), model_id, number_bins=number_bins, started=started)
     return log_evaluation(row)
 
 

@@ -35,6 +35,8 @@ NUMERIC_FEATURES = (
 TEXT_FEATURES = ("unique_list_sales_channel",)
 RFM_FEATURES = ("count_transactions", "days_since_last_transaction", "days_since_first_transaction", "sum_Total")
 KEYS = ("customer_id", "window_date")
+# Rows of a partition when a tree model is fitted.
+FIT_PARTITION_ROWS = 25_000
 
 
 def models_folder(spark: SparkSession) -> str:
@@ -119,8 +121,9 @@ def linear_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares coefficients of future value on recency, frequency, tenure and spend (TRAIN)."""
     train = _train(evaluation.training_rows(spark, source_dir))
     design = preprocessing.fit_design(train, RFM_FEATURES, standardise=False)
-    pipe = preprocessing.design_pipeline(design, models.linear_regression("features", "future_value"))
-    model = pipe.fit(train).stages[-1]
+    rows = design.pipeline_model().transform(train)
+    models.check_independent(rows, "features")
+    model = models.linear_regression("features", "future_value").fit(rows)
     return _coefficients(spark, RFM_FEATURES, model.intercept, model.coefficients.toArray())
 
 
@@ -129,8 +132,10 @@ def logistic_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     train = _train(evaluation.training_rows(spark, source_dir))
     design = preprocessing.fit_design(train, RFM_FEATURES, standardise=True)
     labelled = train.withColumn("label", F.col("future_value_classification").cast("double"))
-    pipe = preprocessing.design_pipeline(design, models.logistic_regression("features", "label"))
-    model = pipe.fit(labelled).stages[-1]
+    rows = design.pipeline_model().transform(labelled)
+    models.check_independent(rows, "features")
+    model = models.logistic_regression("features", "label").fit(rows)
+    models.check_overlap(model.transform(rows), "label")
     return _coefficients(spark, RFM_FEATURES, model.intercept, model.coefficients.toArray())
 
 
@@ -158,12 +163,14 @@ def tree_bundle(train: DataFrame, family: str, task: str, params: dict | None =
     return preprocessing.design_pipeline(design, estimator).fit(data), design
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a fit at least one partition per core; tree learners parallelise by partition."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame, partition_rows: int = FIT_PARTITION_ROWS) -> DataFrame:
+    """Partition and order training rows by their content alone.
+
+    Tree learners draw their samples partition by partition, so this makes a fit
+    independent of the number of cores and of how the rows were stored.
+    """
+    partitions = df.count() // partition_rows + 1
+    return df.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
 
 
 def _regression_predictions(bundle: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -296,10 +303,6 @@ def model_bundle_roundtrip(spark: SparkSession, source_dir: str, name: str = REG
     return _regression_predictions(loaded, test)
 
 
-def _bundle(spark: SparkSession, source_dir: str, name: str) -> PipelineModel:
-    return fit_and_save_regression_bundle(spark, source_dir, name) if name == REGRESSION_BUNDLE else load_bundle(spark, models_folder(spark), name)
-
-
 def score_batch(bundle: PipelineModel, rows: DataFrame) -> DataFrame:
     """Keys and ``future_value_predicted`` with negative predictions clamped to 0."""
     scored = bundle.transform(rows)
@@ -321,7 +324,7 @@ def score_frame(bundle: PipelineModel, rows: DataFrame, round_places: int = 2) -
 
 def batch_scoring(spark: SparkSession, source_dir: str, bundle_name: str = REGRESSION_BUNDLE) -> DataFrame:
     """Score the current scoring table, clamp negatives and append to ``batch_predictions``."""
-    bundle = _bundle(spark, source_dir, bundle_name)
+    bundle = load_bundle(spark, models_folder(spark), bundle_name)
     scoring = retail.current_scoring(spark, source_dir)
     df = score_batch(bundle, scoring)
     append_table(df, "batch_predictions")
@@ -330,7 +333,7 @@ def batch_scoring(spark: SparkSession, source_dir: str, bundle_name: str = REGRE
 
 def frame_scoring(spark: SparkSession, source_dir: str, bundle_name: str = REGRESSION_BUNDLE) -> DataFrame:
     """Score TEST feature rows, round to cents, append to ``frame_predictions`` and return them."""
-    bundle = _bundle(spark, source_dir, bundle_name)
+    bundle = load_bundle(spark, models_folder(spark), bundle_name)
     test = evaluation.split_rows(evaluation.training_rows(spark, source_dir), "TEST")
     df = score_frame(bundle, test)
     append_table(df, "frame_predictions")
@@ -344,7 +347,7 @@ def recurring_scoring_run(spark: SparkSession, source_dir: str, bundle_name: str
     its own date, so re-running a date leaves one row per customer for it.
     """
     retail.data_checks(spark, source_dir)
-    bundle = _bundle(spark, source_dir, bundle_name)
+    bundle = load_bundle(spark, models_folder(spark), bundle_name)
     scoring = retail.current_scoring(spark, source_dir)
     preds = score_frame(bundle, scoring).withColumn("run_date", F.date_sub(F.col("lookahead_start"), 1))
     written = replace_partition(preds, "scheduled_predictions", "run_date")

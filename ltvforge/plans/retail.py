@@ -240,16 +240,3 @@ def ingest_csv(spark: SparkSession, csv_dir: str, destination: str = "transactio
     from ltvforge.sources.csv import read_csv
 
     return replace_table(read_csv(spark, csv_dir), destination)
-
-
-def sample_orders(spark: SparkSession, source_dir: str, row_count: int | None = None, seed: int = 42) -> DataFrame:
-    """A seeded sample transaction table, written as ``sample_transactions``.
-
-    Without ``row_count`` the sample has as many rows as the order export
-    (at least 100,000), so it can stand in for the export at its scale.
-    """
-    from ltvforge.sources.sample import sample_transactions
-
-    if row_count is None:
-        row_count = max(100_000, orders(spark, source_dir).count())
-    return replace_table(sample_transactions(spark, row_count, seed=seed), "sample_transactions")

@@ -1,4 +1,4 @@
-"""Readers and writers: Parquet tables, CSV exports, lookup files, SQL, sample data."""
+"""Readers and writers: Parquet tables, CSV exports, lookup files, SQL."""
 
 from ltvforge.sources.sinks import append_table, replace_partition, replace_table
 from ltvforge.sources.tables import read_table

@@ -126,6 +126,7 @@ def test_search_records_trials_and_one_winner(spark):
 
 def test_scoring_clamps_and_rounds(spark):
     folder = data_dir(FOLDER)
+    modelling.fit_and_save_regression_bundle(spark, folder)
     batch = modelling.batch_scoring(spark, folder)
     assert batch.where("future_value_predicted < 0").count() == 0
     frame = modelling.frame_scoring(spark, folder).collect()

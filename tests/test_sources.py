@@ -7,7 +7,6 @@ import pytest
 
 from ltvforge.sources.csv import read_csv, write_csv
 from ltvforge.sources.lookup import parse_region_map
-from ltvforge.sources.sample import sample_transactions
 from tests.conftest import data_dir
 
 
@@ -36,12 +35,3 @@ def test_region_lookup_rejects_malformed_json(spark):
     good = spark.createDataFrame([("f.json", '{"01": {"code": "R1", "name": "A"}, "2A": {"name": "B"}}')], "file_name string, content string")
     rows = sorted(tuple(r) for r in parse_region_map(good).collect())
     assert rows == [("01", "R1", "A"), ("2A", None, "B")]
-
-
-def test_sample_is_seeded_and_sized(spark):
-    a = sample_transactions(spark, 1234, seed=7)
-    b = sample_transactions(spark.createDataFrame([], "x int").sparkSession, 1234, seed=7)
-    assert a.count() == 1234
-    assert a.exceptAll(b).count() == 0
-    assert sample_transactions(spark, 1).count() == 1
-    assert sample_transactions(spark, 1234, seed=8).exceptAll(a).count() > 0
