@@ -29,8 +29,12 @@ CLASSES = 1 << 16
 LEVELS, STEP = 32, 0.25
 #: In a packed shingle the low bits hold its count (or, while sorting, its document).
 _LOW = np.uint64((1 << 20) - 1)
-#: Larger groups that share a band are compared with their best-connected documents, not pair by pair.
+#: Larger groups that share a band are compared with a few hubs at a time, not pair by pair.
 SMALL_GROUP = 4
+#: How many times more hubs a group gets in each round than in the one before.
+HUB_GROWTH = 16
+#: Sets of one group that a task compares with as many others of it.
+BLOCK_SETS = 500
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,20 +80,23 @@ def weight_levels(packed: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(weight / STEP), 0, LEVELS - 1).astype(np.int64)
 
 
-def sketch(packed: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band hashes of each document that has shingles, and which documents those are."""
+def sketch(packed: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Band hashes of each document that has shingles, which documents those are, and a byte of every draw."""
     some = np.flatnonzero(starts[1:] > starts[:-1])
     ranks, steps, multipliers = _draws()
     shingle = packed & ~_LOW
     level = weight_levels(packed, rarity) * CLASSES
     place = np.arange(len(packed), dtype=np.uint64)
     bands = np.zeros((len(some), BANDS), np.uint64)
+    draws = np.zeros((len(some), BANDS * ROWS), np.uint8)
     for k, multiplier in enumerate(multipliers if len(some) else ()):
         entry = level + ((shingle * multiplier) >> np.uint64(48)).astype(np.int64)
         drawn = (np.minimum.reduceat(ranks[entry] | place, starts[some]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         band = k // ROWS
-        bands[:, band] = mix(bands[:, band] * np.uint64(31) + shingle[drawn] + steps[entry[drawn]] + np.uint64(band))
-    return bands, some
+        draw = shingle[drawn] + steps[entry[drawn]]
+        bands[:, band] = mix(bands[:, band] * np.uint64(31) + draw + np.uint64(band))
+        draws[:, k] = mix(draw) >> np.uint64(56)
+    return bands, some, draws
 
 
 def _shingle_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,19 +132,41 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _verify(rarity, least: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = rarity.value
+def _likely(least: float):
+    """Leave out pairs whose draws agree too seldom: four standard deviations below what ``least`` makes expect."""
+    n = BANDS * ROWS
+    agree = least * n - 4 * (n * least * (1 - least)) ** 0.5
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                wx, wy = np.exp(weight_levels(x, table) * STEP), np.exp(weight_levels(y, table) * STEP)
-                at = np.minimum(np.searchsorted(y & ~_LOW, x & ~_LOW), len(y) - 1)
-                same = (y[at] & ~_LOW) == (x & ~_LOW)
-                shared = np.minimum(wx[same], wy[at[same]]).sum()
-                keep.append(shared >= least * (wx.sum() + wy.sum() - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, n) for c in ("x", "y"))
+            yield batch.select(["a", "b", "part"]).filter(pa.array((x == y).sum(axis=1) >= agree))
+
+    return likely
+
+
+def _verify(rarity, least: float):
+    """The pairs of a part whose sets are similar enough; the part holds each set once."""
+
+    def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        place = {key: i for i, key in enumerate(sets["id"].to_pylist())}
+        packed = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets["shingles"]]
+        weights = [np.exp(weight_levels(p, rarity.value) * STEP) for p in packed]
+        shingles = [p & ~_LOW for p in packed]
+        totals = [w.sum() for w in weights]
+        keep = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            i, j = place[a], place[b]
+            both = totals[i] + totals[j]
+            # What two sets share is at most the lighter one.
+            if min(totals[i], totals[j]) * (1 + least) < least * both:
+                keep.append(False)
+                continue
+            at = np.minimum(np.searchsorted(shingles[j], shingles[i]), len(shingles[j]) - 1)
+            same = shingles[j][at] == shingles[i]
+            shared = np.minimum(weights[i][same], weights[j][at[same]]).sum()
+            keep.append(shared >= least * (both - shared))
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return verify
 
@@ -159,12 +188,12 @@ def near_duplicate_classes(
 
     Two documents are linked when the weighted Jaccard similarity of their five-word
     shingles is at least ``least``, or when their words are the same; classes are the
-    connected components.  In a group of more than a few texts that share a band, each
-    is compared with the text that shares most bands with others, and with a second one
-    outside that one's class, so the work grows with the group and not with its square;
-    two texts that meet in such groups only, and that neither hub resembles, stay
-    apart.  Texts without words, null ones included, are alone in their
-    class; texts of under five words are linked to equal ones only.  Ids must be
+    connected components.  In a group of more than a few texts that share a band, all
+    are compared with one hub, then those still in different classes with more and more
+    hubs.  This ends when every group is one class or all its classes have been
+    compared; members of a class are not compared with each other.  A comparison first
+    counts agreeing draws, then reads both sets if those may be similar enough.  Texts without words, null ones included, are alone in
+    their class; texts of under five words are linked to equal ones only.  Ids must be
     unique; other columns are not read.
     """
     spark = documents.sparkSession
@@ -176,58 +205,82 @@ def near_duplicate_classes(
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch):
                 packed, starts, words = shingle_sets(data, offsets)
-                bands, some = sketch(packed, starts, rarity.value)
+                bands, some, draws = sketch(packed, starts, rarity.value)
                 size = np.zeros(end - row + 1, np.int32)
                 size[some + 1] = BANDS
+                signs = np.zeros((end - row, BANDS * ROWS), np.uint8)
+                signs[some] = draws
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(row, end - row),
                         pa.array(words.view(np.int64), mask=words == mix(np.zeros(1, np.uint64))[0]),
                         pa.ListArray.from_arrays(pa.array(np.cumsum(size, dtype=np.int32)), pa.array(bands.ravel().view(np.int64))),
+                        pa.array([sign.tobytes() for sign in signs], pa.binary()),
                     ],
-                    names=["id", "words", "bands"],
+                    names=["id", "words", "bands", "draws"],
                 )
 
     id_field = rows.schema["id"]
     sketches = rows.mapInArrow(
-        draw, T.StructType([id_field, T.StructField("words", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+        draw,
+        T.StructType([
+            id_field,
+            T.StructField("words", T.LongType()),
+            T.StructField("bands", T.ArrayType(T.LongType())),
+            T.StructField("draws", T.BinaryType()),
+        ]),
     ).checkpoint()
     # Texts with the same words are one from here on.
-    texts = sketches.where("words is not null").groupBy("words").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
+    texts = sketches.where("words is not null").groupBy("words").agg(
+        F.min_by("bands", "id").alias("bands"), F.min_by("draws", "id").alias("draws"), F.min("id").alias("id")
+    )
     texts = texts.checkpoint()
     banded = texts.select("id", F.explode("bands").alias("band"))
     groups = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = banded.join(groups, "band").checkpoint()
-    ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
-    members = members.join(ties, "id")
-    hubs = members.groupBy("band").agg(F.max_by("id", F.struct("ties", "id")).alias("hub"))
-    members = members.join(hubs, "band").select("band", "id", "n", "ties", "hub").checkpoint()
-    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    small = members.where(F.col("n") <= SMALL_GROUP).select("band", "id")
-    pairs = small.join(small.select("band", F.col("id").alias("other")), "band").where("id < other").select(*ordered("id", "other"))
-    pairs = pairs.union(members.where((F.col("n") > SMALL_GROUP) & (F.col("id") != F.col("hub"))).select(*ordered("id", "hub")))
+
+    pair = T.StructType([T.StructField("a", id_field.dataType), T.StructField("b", id_field.dataType)])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = rows.join(wanted, "id").mapInArrow(_sets, T.StructType([id_field, T.StructField("shingles", T.BinaryType())]))
-        x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-        return pairs.join(x, "a").join(y, "b").mapInArrow(
-            _verify(rarity, least), T.StructType([T.StructField("a", id_field.dataType), T.StructField("b", id_field.dataType)])
-        ).checkpoint()
-
-    links = linked(pairs.distinct().checkpoint())
-    labels = components(links)
-    # In a large group, whoever is outside the class of its hub is compared with a second hub from outside it.
-    large = members.where(F.col("n") > SMALL_GROUP).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    hub_label = labels.select(F.col("id").alias("hub"), F.col("label").alias("hub_label"))
-    large = large.join(hub_label, "hub", "left").withColumn("hub_label", F.coalesce("hub_label", "hub")).checkpoint()
-    second = large.where("label != hub_label").groupBy("band").agg(
-        F.max_by(F.struct("id", "label"), F.struct("ties", "id")).alias("second")
-    )
-    more = large.join(second, "band").where((F.col("label") != F.col("second.label")) & (F.col("id") != F.col("hub")))
-    more = more.select(*ordered("id", "second.id")).distinct().checkpoint()
-    if not more.isEmpty():
-        labels = components(links.union(linked(more)))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"), F.col("part").alias("block")).distinct()
+        sets = rows.join(wanted.select("id").distinct(), "id").mapInArrow(
+            _sets, T.StructType([id_field, T.StructField("shingles", T.BinaryType())])
+        )
+        sets = wanted.join(sets, "id")
+        return pairs.groupBy("part").cogroup(sets.groupBy("block")).applyInArrow(_verify(rarity, least), pair).checkpoint()
+
+    # The first hub of a group is the text that shares most bands with others.
+    ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
+    members = members.join(ties.join(texts.select("id", "draws"), "id"), "id")
+    first = members.groupBy("band").agg(F.max_by("id", F.struct("ties", "id")).alias("first"))
+    waiting = members.join(first, "band").select(
+        "band", "id", "n", "draws", F.col("id").alias("label"), ((F.col("n") <= SMALL_GROUP) | (F.col("id") == F.col("first"))).alias("hub")
+    ).checkpoint()
+    links, hubs = None, 1
+    while True:
+        met = waiting.where("hub").select("band", *(F.col(c).alias(f"hub_{c}") for c in ("id", "label", "draws")))
+        pairs = waiting.join(met, "band").where("label != hub_label and (not hub or id < hub_id)")
+        # A large group is compared in parts, each of which reads a bounded number of sets.
+        block = lambda key: F.pmod(F.xxhash64(key), F.floor(F.col("n") / BLOCK_SETS) + 1)
+        pairs = pairs.select(
+            F.least("id", "hub_id").alias("a"),
+            F.greatest("id", "hub_id").alias("b"),
+            F.xxhash64("band", block("id"), block("hub_id")).alias("part"),
+            F.col("draws").alias("x"),
+            F.col("hub_draws").alias("y"),
+        ).mapInArrow(_likely(least), T.StructType([*pair.fields, T.StructField("part", T.LongType())]))
+        found = linked(pairs.groupBy("a", "b").agg(F.min("part").alias("part")).checkpoint())
+        links = found if links is None else links.union(found)
+        labels = components(links)
+        # Hubs have met their whole group; the rest wait while they belong to several classes.
+        rest = waiting.where("not hub").select("band", "id", "draws").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        mixed = rest.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        mixed = mixed.where("low < high").drop("low", "high")
+        hubs *= HUB_GROWTH
+        is_hub = F.pmod(F.xxhash64("id", F.lit(hubs)), F.ceil(F.col("n") / hubs)) == 0
+        waiting = rest.join(mixed, "band").select("band", "id", "n", "draws", "label", is_hub.alias("hub")).checkpoint()
+        if waiting.isEmpty():
+            break
     return (
         sketches.select("id", "words")
         .join(texts.select("words", F.col("id").alias("text_id")), "words", "left")

@@ -49,6 +49,17 @@ def test_finds_copies_and_leaves_others_alone(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_links_inside_a_group_of_different_texts(spark):
+    rng = random.Random(4)
+    text = lambda n: [rng.choice("abcdefghijklmnop") + str(rng.randrange(90)) for _ in range(n)]
+    passage, texts = text(240), []
+    for _ in range(40):  # all share a passage and so many bands; each has one near copy
+        own = passage + text(80)
+        texts += [" ".join(own), " ".join([*own[:-3], "changed", *own[-2:]])]
+    got = [r.class_id for r in near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == classes(texts) == [i - i % 2 for i in range(80)]
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     rarity = np.full(1 << 16, 1.5)
@@ -57,7 +68,7 @@ def test_draws_agree_as_often_as_sets_are_similar():
     for _ in range(40):
         own = [rng.integers(0, 1 << 44, 100, dtype=np.uint64) for _ in range(2)]
         sets = [np.sort(np.concatenate([shared, o])) << np.uint64(20) | np.uint64(1) for o in own]
-        bands, _ = sketch(np.concatenate(sets), np.array([0, 900, 1800]), rarity)
+        bands, *_ = sketch(np.concatenate(sets), np.array([0, 900, 1800]), rarity)
         agree.append((bands[0] == bands[1]).mean())
         shared = rng.integers(0, 1 << 44, 800, dtype=np.uint64)
     assert abs(np.mean(agree) - 0.8**4) < 0.06
