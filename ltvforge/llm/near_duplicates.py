@@ -32,7 +32,7 @@ _LOW = np.uint64((1 << 20) - 1)
 #: Larger groups that share a band are compared with a few hubs at a time, not pair by pair.
 SMALL_GROUP = 4
 #: How many times more hubs a group gets in each round than in the one before.
-HUB_GROWTH = 16
+HUB_GROWTH = 64
 #: Sets of one group that a task compares with as many others of it.
 BLOCK_SETS = 500
 
@@ -110,10 +110,9 @@ def _shingle_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def shingle_rarity(rows: DataFrame) -> np.ndarray:
     """Logarithm of the inverse document frequency of each class of shingles, over all documents."""
-    counts = rows.select("text").mapInArrow(_shingle_classes, "class long, n long").groupBy("class").agg(F.sum("n")).collect()
+    counts = rows.select("text").mapInArrow(_shingle_classes, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(CLASSES)
-    for shingles, n in counts:
-        frequency[shingles] = n
+    frequency[counts["class"].to_numpy()] = counts["n"].to_numpy()
     return np.log(np.log1p(rows.count() / (frequency + 1)) + 1)
 
 
@@ -256,7 +255,7 @@ def near_duplicate_classes(
     waiting = members.join(first, "band").select(
         "band", "id", "n", "draws", F.col("id").alias("label"), ((F.col("n") <= SMALL_GROUP) | (F.col("id") == F.col("first"))).alias("hub")
     ).checkpoint()
-    links, hubs = None, 1
+    labels, hubs = None, 1
     while True:
         met = waiting.where("hub").select("band", *(F.col(c).alias(f"hub_{c}") for c in ("id", "label", "draws")))
         pairs = waiting.join(met, "band").where("label != hub_label and (not hub or id < hub_id)")
@@ -270,8 +269,11 @@ def near_duplicate_classes(
             F.col("hub_draws").alias("y"),
         ).mapInArrow(_likely(least), T.StructType([*pair.fields, T.StructField("part", T.LongType())]))
         found = linked(pairs.groupBy("a", "b").agg(F.min("part").alias("part")).checkpoint())
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        if labels is None:
+            labels = components(found)
+        elif not found.isEmpty():
+            # A class is a star around its label, so only new links take time.
+            labels = components(labels.where("id != label").select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
         # Hubs have met their whole group; the rest wait while they belong to several classes.
         rest = waiting.where("not hub").select("band", "id", "draws").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         mixed = rest.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
