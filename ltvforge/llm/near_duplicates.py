@@ -118,15 +118,18 @@ def shingle_rarity(rows: DataFrame) -> np.ndarray:
 
 def components(edges: DataFrame) -> DataFrame:
     """(``id``, ``label``) of every node of ``edges(a, b)``; the label is the smallest id of its component."""
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
+    both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
     while True:
-        near = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("label").alias("near"))
-        nearer = labels.join(near, labels.id == near.a).select("id", "label", F.least("label", "near").alias("next"))
-        # A label is itself a node: follow it one step, which halves long chains.
-        step = labels.select(F.col("id").alias("next"), F.col("label").alias("beyond"))
-        moved = nearer.join(step, "next").select("id", "label", F.least("next", "beyond").alias("next")).checkpoint()
-        labels = moved.select("id", F.col("next").alias("label"))
+        # A node sees its neighbours, itself and its label, which is a node too: following it halves long chains.
+        seen = both.union(labels.select("id", F.explode(F.array("id", "label"))))
+        moved = (
+            seen.join(labels.hint("merge"), seen.b == labels.id)
+            .groupBy("a")
+            .agg(F.min("label").alias("next"), F.min(F.when(F.col("a") == F.col("b"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
+        labels = moved.select(F.col("a").alias("id"), F.col("next").alias("label"))
         if moved.where("next < label").isEmpty():
             return labels
 
@@ -177,7 +180,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = pa.Array.from_buffers(
                 pa.binary(), end - row, [None, pa.py_buffer((starts * 8).astype(np.int32)), pa.py_buffer(packed)]
             )
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), sets], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").slice(row, end - row), sets, batch.column("blocks").slice(row, end - row)],
+                names=["id", "shingles", "blocks"],
+            )
 
 
 def near_duplicate_classes(
@@ -234,31 +240,28 @@ def near_duplicate_classes(
         F.min_by("bands", "id").alias("bands"), F.min_by("draws", "id").alias("draws"), F.min("id").alias("id")
     )
     texts = texts.checkpoint()
-    banded = texts.select("id", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = banded.join(groups, "band").checkpoint()
+    banded = texts.select("id", "draws", F.explode("bands").alias("band"))
+    groups = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
 
     pair = T.StructType([T.StructField("a", id_field.dataType), T.StructField("b", id_field.dataType)])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"), F.col("part").alias("block")).distinct()
-        sets = rows.join(wanted.select("id").distinct(), "id").mapInArrow(
-            _sets, T.StructType([id_field, T.StructField("shingles", T.BinaryType())])
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"), "part").groupBy("id").agg(F.collect_set("part").alias("blocks"))
+        sets = rows.join(wanted.hint("merge"), "id").mapInArrow(
+            _sets,
+            T.StructType([id_field, T.StructField("shingles", T.BinaryType()), T.StructField("blocks", T.ArrayType(T.LongType()))]),
         )
-        sets = wanted.join(sets, "id")
+        sets = sets.select("id", "shingles", F.explode("blocks").alias("block"))
         return pairs.groupBy("part").cogroup(sets.groupBy("block")).applyInArrow(_verify(rarity, least), pair).checkpoint()
 
-    # The first hub of a group is the text that shares most bands with others.
-    ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
-    members = members.join(ties.join(texts.select("id", "draws"), "id"), "id")
-    first = members.groupBy("band").agg(F.max_by("id", F.struct("ties", "id")).alias("first"))
-    waiting = members.join(first, "band").select(
+    # The first hub of a group is its smallest id, so groups of the same texts have the same hub.
+    waiting = banded.join(groups.hint("merge"), "band").select(
         "band", "id", "n", "draws", F.col("id").alias("label"), ((F.col("n") <= SMALL_GROUP) | (F.col("id") == F.col("first"))).alias("hub")
     ).checkpoint()
     labels, hubs = None, 1
     while True:
         met = waiting.where("hub").select("band", *(F.col(c).alias(f"hub_{c}") for c in ("id", "label", "draws")))
-        pairs = waiting.join(met, "band").where("label != hub_label and (not hub or id < hub_id)")
+        pairs = waiting.join(met.hint("merge"), "band").where("label != hub_label and (not hub or id < hub_id)")
         # A large group is compared in parts, each of which reads a bounded number of sets.
         block = lambda key: F.pmod(F.xxhash64(key), F.floor(F.col("n") / BLOCK_SETS) + 1)
         pairs = pairs.select(
@@ -275,12 +278,12 @@ def near_duplicate_classes(
             # A class is a star around its label, so only new links take time.
             labels = components(labels.where("id != label").select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
         # Hubs have met their whole group; the rest wait while they belong to several classes.
-        rest = waiting.where("not hub").select("band", "id", "draws").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        rest = waiting.where("not hub").select("band", "id", "draws").join(labels.hint("merge"), "id", "left").withColumn("label", F.coalesce("label", "id"))
         mixed = rest.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
         mixed = mixed.where("low < high").drop("low", "high")
         hubs *= HUB_GROWTH
         is_hub = F.pmod(F.xxhash64("id", F.lit(hubs)), F.ceil(F.col("n") / hubs)) == 0
-        waiting = rest.join(mixed, "band").select("band", "id", "n", "draws", "label", is_hub.alias("hub")).checkpoint()
+        waiting = rest.join(mixed.hint("merge"), "band").select("band", "id", "n", "draws", "label", is_hub.alias("hub")).checkpoint()
         if waiting.isEmpty():
             break
     return (
