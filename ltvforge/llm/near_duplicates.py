@@ -3,8 +3,10 @@
 Every document is a weighted set of five-word shingles, a weight being the count
 in the document times the rarity over all documents.  Improved consistent weighted
 sampling draws the same shingle from two sets with the probability of their weighted
-Jaccard similarity.  Documents that agree on a whole band of draws are candidates,
-and candidates are verified on their full sets.
+Jaccard similarity.  Shingles that very many documents share weigh little there, so
+edited copies of one text seem less alike the more of them there are; plain draws, in
+which all shingles count the same, find those.  Documents that agree on a whole band of
+draws are candidates, and candidates are verified on their full sets.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from ltvforge.session import checkpoint_dir
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
+#: Bands of plain draws, besides those of weighted ones.
+PLAIN_BANDS = 8
 #: Document frequency is counted in this many classes of shingles, so its table has a fixed size.
 CLASSES = 1 << 16
 #: Weights are rounded to powers of e**STEP; the draws for each then come from a table.
@@ -81,21 +85,27 @@ def weight_levels(packed: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 
 def sketch(packed: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Band hashes of each document that has shingles, which documents those are, and a byte of every draw."""
+    """Band hashes of each document that has shingles, which documents those are, and a byte for every two draws.
+
+    The upper half of a byte comes from a weighted draw, the lower half from a plain one.
+    """
     some = np.flatnonzero(starts[1:] > starts[:-1])
     ranks, steps, multipliers = _draws()
     shingle = packed & ~_LOW
     level = weight_levels(packed, rarity) * CLASSES
     place = np.arange(len(packed), dtype=np.uint64)
-    bands = np.zeros((len(some), BANDS), np.uint64)
+    bands = np.zeros((len(some), BANDS + PLAIN_BANDS), np.uint64)
     draws = np.zeros((len(some), BANDS * ROWS), np.uint8)
     for k, multiplier in enumerate(multipliers if len(some) else ()):
-        entry = level + ((shingle * multiplier) >> np.uint64(48)).astype(np.int64)
+        hashed = shingle * multiplier
+        entry = level + (hashed >> np.uint64(48)).astype(np.int64)
         drawn = (np.minimum.reduceat(ranks[entry] | place, starts[some]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        band = k // ROWS
         draw = shingle[drawn] + steps[entry[drawn]]
-        bands[:, band] = mix(bands[:, band] * np.uint64(31) + draw + np.uint64(band))
-        draws[:, k] = mix(draw) >> np.uint64(56)
+        plain = np.minimum.reduceat(hashed, starts[some])
+        for band, value in ((k // ROWS, draw), (BANDS + k // ROWS, plain)):
+            if band < bands.shape[1]:
+                bands[:, band] = mix(bands[:, band] * np.uint64(31) + value + np.uint64(band))
+        draws[:, k] = (mix(draw) >> np.uint64(60) << np.uint64(4)) | (mix(plain) >> np.uint64(60))
     return bands, some, draws
 
 
@@ -135,20 +145,24 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _likely(least: float):
-    """Leave out pairs whose draws agree too seldom: four standard deviations below what ``least`` makes expect."""
+    """Leave out pairs whose draws of both kinds agree too seldom: four standard deviations below what ``least`` makes expect."""
     n = BANDS * ROWS
-    agree = least * n - 4 * (n * least * (1 - least)) ** 0.5
+    # Half a byte of two different draws is the same once in 16 times.
+    expected = least + (1 - least) / 16
+    agree = expected * n - 4 * (n * expected * (1 - expected)) ** 0.5
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, n) for c in ("x", "y"))
-            yield batch.select(["a", "b", "part"]).filter(pa.array((x == y).sum(axis=1) >= agree))
+            differ = x ^ y
+            likely = ((differ < 16).sum(axis=1) >= agree) | ((differ & 15 == 0).sum(axis=1) >= agree)
+            yield batch.select(["a", "b", "part"]).filter(pa.array(likely))
 
     return likely
 
 
 def _verify(rarity, least: float):
-    """The pairs of a part whose sets are similar enough; the part holds each set once."""
+    """The pairs of a part whose sets are similar enough, weighted or plain; the part holds each set once."""
 
     def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
         place = {key: i for i, key in enumerate(sets["id"].to_pylist())}
@@ -159,15 +173,18 @@ def _verify(rarity, least: float):
         keep = []
         for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
             i, j = place[a], place[b]
-            both = totals[i] + totals[j]
-            # What two sets share is at most the lighter one.
-            if min(totals[i], totals[j]) * (1 + least) < least * both:
+            both, size = totals[i] + totals[j], len(shingles[i]) + len(shingles[j])
+            # What two sets share is at most the lighter or smaller one.
+            if (
+                min(totals[i], totals[j]) * (1 + least) < least * both
+                and min(len(shingles[i]), len(shingles[j])) * (1 + least) < least * size
+            ):
                 keep.append(False)
                 continue
             at = np.minimum(np.searchsorted(shingles[j], shingles[i]), len(shingles[j]) - 1)
             same = shingles[j][at] == shingles[i]
-            shared = np.minimum(weights[i][same], weights[j][at[same]]).sum()
-            keep.append(shared >= least * (both - shared))
+            shared, common = np.minimum(weights[i][same], weights[j][at[same]]).sum(), np.count_nonzero(same)
+            keep.append(shared >= least * (both - shared) or common >= least * (size - common))
         return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return verify
@@ -191,9 +208,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id among its near duplicates.
 
-    Two documents are linked when the weighted Jaccard similarity of their five-word
-    shingles is at least ``least``, or when their words are the same; classes are the
-    connected components.  In a group of more than a few texts that share a band, all
+    Two documents are linked when the Jaccard similarity of their five-word shingles,
+    weighted by rarity or plain, is at least ``least``, or when their words are the same;
+    classes are the connected components.  In a group of more than a few texts that share a band, all
     are compared with one hub, then those still in different classes with more and more
     hubs.  This ends when every group is one class or all its classes have been
     compared; members of a class are not compared with each other.  A comparison first
@@ -212,7 +229,7 @@ def near_duplicate_classes(
                 packed, starts, words = shingle_sets(data, offsets)
                 bands, some, draws = sketch(packed, starts, rarity.value)
                 size = np.zeros(end - row + 1, np.int32)
-                size[some + 1] = BANDS
+                size[some + 1] = bands.shape[1]
                 signs = np.zeros((end - row, BANDS * ROWS), np.uint8)
                 signs[some] = draws
                 yield pa.RecordBatch.from_arrays(

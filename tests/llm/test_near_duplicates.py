@@ -60,6 +60,21 @@ def test_links_inside_a_group_of_different_texts(spark):
     assert got == classes(texts) == [i - i % 2 for i in range(80)]
 
 
+def test_links_edited_copies_that_are_a_third_of_all_texts(spark):
+    rng = random.Random(5)
+    text = lambda: [rng.choice("abcdefghijklmnop") + str(rng.randrange(90)) for _ in range(300)]
+    original = text()
+    texts = [" ".join(original)]
+    for i in range(99):  # 0.816 or 0.873 of the shingles are shared with the original, fewer with other copies
+        copy = list(original)
+        for k in range(6 - i % 2 * 2):
+            copy[5 + k * 48 + rng.randrange(40)] = f"edit{i}x{k}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(text()) for _ in range(200)]
+    got = [r.class_id for r in near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == classes(texts) == [0] * 100 + list(range(100, 300))
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     rarity = np.full(1 << 16, 1.5)
