@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -28,13 +29,17 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in a class, id or role that name a part beside the article.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+_PART = (
+    r"(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
-    r"related|replies|respond|search|share|sharing|sidebar|signup|social|sponsored?|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    r"related|replies|respond|search|share|sharing|sidebar|signup|social|sponsored?|subscribe|toolbar|widget)"
 )
+_PLACE = (
+    r"(?:area|articles|bar|block|body|bottom|box|buttons?|col|column|container|div|form|global|group|icons?|inner|item|items|left|links?|"
+    r"list|main|mobile|outer|page|panel|posts?|primary|right|secondary|section|site|slot|text|top|unit|wrap|wrapper|\d+)"
+)
+#: A class, id or role that names a part beside the article.  What only tells of such a part, like "has-sidebar", does not.
+BESIDE = re.compile(rf"(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_PLACE}))*", re.I)
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MARKED = {"article", "main"}
 #: A tag that only stands outside articles weighs as much as this many words.
@@ -42,41 +47,67 @@ OUTSIDE_COST = 25.0
 TAG_COST = 0.01
 
 
+@lru_cache(maxsize=4096)
+def names_beside(attributes: str) -> bool:
+    """Whether a class, id or role among an element's attributes names a part beside the article."""
+    return any(BESIDE.fullmatch(name) for a, b, c in NAMED.findall(attributes) for name in (a or b or c).split())
+
+
 def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
-    """(kind, value, inside marked content) of each ``tag``, ``text`` and ``break`` that is not left out."""
-    open_: list[tuple[str, bool, bool]] = []
-    out = marked = 0
-    at = 0
+    """(kind, value, inside marked content) of each ``tag`` and ``text`` that is not left out.
+
+    An element around the article is never left out, whatever its name.  Comments and
+    teasers may be marked as articles too, so this holds for marked elements with at
+    least half the text of the longest one that does not name itself a part beside it.
+    """
+    # Every part to leave out has a number above that of the part around it; 0 is the page.
+    around = [0]
+    open_: list[tuple[str, int, bool, int]] = []
+    found: list[tuple[str, str, bool, int]] = []
+    articles: list[tuple[int, int]] = []
+    part = marked = length = at = 0
+
+    def close() -> str:
+        nonlocal part, marked
+        name, part, own, before = open_.pop()
+        marked -= name in MARKED
+        if own:
+            articles.append((length - before, part))
+        return name
+
     while match := TOKEN.match(html, at):
         at = match.end()
         name = (match[2] or "").lower()
         if not name:
-            if not match[0].startswith(("<!", "<?")) and not out:
-                yield "text", match[0], marked > 0
+            if not match[0].startswith(("<!", "<?")):
+                found.append(("text", match[0], marked > 0, part))
+                length += len(match[0].strip())
             continue
-        left_out = out > 0
+        outer = part
         if match[1]:
             if any(name == o[0] for o in open_):
-                while True:
-                    gone = open_.pop()
-                    out -= gone[1]
-                    marked -= gone[2]
-                    if gone[0] == name:
-                        break
+                while close() != name:
+                    pass
         elif name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         elif name not in VOID and not match[3].endswith("/"):
-            beside = name in LEFT_OUT or (
-                name not in ("html", "body", "article", "main")
-                and any(BESIDE.search(a or b or c) for a, b, c in NAMED.findall(match[3]))
-            )
-            open_.append((name, beside, name in MARKED))
-            out += beside
+            beside = name in LEFT_OUT or (name not in ("html", "body") and names_beside(match[3]))
+            open_.append((name, part, name in MARKED and not beside, length))
             marked += name in MARKED
-        if not (out or left_out):
-            yield "tag", name, marked > 0
+            if beside and name not in MARKED:
+                around.append(part)
+                part = len(around) - 1
+        found.append(("tag", name, marked > 0, max(outer, part)))
+    while open_:
+        close()
+    kept, longest = {0}, max(articles, default=(0, 0))[0]
+    for size, inside in articles:
+        while 2 * size >= longest > 0 and inside not in kept:
+            kept.add(inside)
+            inside = around[inside]
+    return ((kind, value, inside) for kind, value, inside, part in found if part in kept)
 
 
 def tag_counts(html: str) -> Counter:

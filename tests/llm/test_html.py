@@ -1,4 +1,6 @@
-from ltvforge.llm.html import extract_text
+import pytest
+
+from ltvforge.llm.html import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li><li><a href="/x">More</a></li></ul></nav>
@@ -21,3 +23,19 @@ def test_article_without_what_surrounds_it(spark):
     assert got[36].text == body.format(0) and got[37].text == body.format(1)
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert extract_text(table.limit(0), ["page_id"]).count() == 0
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "content no-sidebar", "page header-fixed", "post has-comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_article_inside_an_element_that_tells_of_other_parts(name, tag):
+    page = (
+        f'<body><div class="{name}"><div class="site-header">Site</div><{tag}><p>All of the text stands here.</p>'
+        f'<div class="comments-area"><article class="comment-body">I like it</article></div></{tag}>'
+        f'<div id="sidebar-left"><{tag}>See this</{tag}></div></div></body>'
+    )
+    assert main_text(page, {}) == "All of the text stands here."
+
+
+@pytest.mark.parametrize("around", ["<form>", "<div class=sidebar>"])
+def test_article_inside_a_part_that_is_left_out_elsewhere(around):
+    assert main_text(f"{around}<nav>Home</nav><main><p>The text</p></main>", {}) == "The text"
