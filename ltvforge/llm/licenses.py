@@ -1,6 +1,6 @@
 """Find licence notices through a positional index of their rarest words.
 
-Each notice and each key phrase is looked up by its rarest word, rarity being
+Each notice is looked up by the rarest word of its key phrase, rarity being
 counted over all documents.  Every place of that word fixes where the whole notice
 would lie; the other words are compared there by relative position, and a licence
 is only named where its key phrase stands complete.
@@ -72,9 +72,9 @@ def _starts(words: Column, places: Column, template: tuple[str, ...], rarity: di
     return F.transform(own, lambda p: p - rarest)
 
 
-def _complete(words: Column, starts: Column, phrase: tuple[str, ...], offset: int = 0) -> Column:
-    """The starts at which a phrase stands whole, ``offset`` words further on."""
-    return F.filter(starts, lambda s: _whole(words, s + offset, phrase))
+def _complete(words: Column, starts: Column, phrase: tuple[str, ...]) -> Column:
+    """The starts at which a phrase stands whole."""
+    return F.filter(starts, lambda s: _whole(words, s, phrase))
 
 
 def _share(words: Column, starts: Column, template: tuple[str, ...], rarity: dict[str, float]) -> Column:
@@ -115,7 +115,7 @@ def scan_licenses(
     Repeated rows keep their own result; other columns are not read.
     """
     rarity = word_rarity(documents, {w for n in (*phrases, *notices) for w in n.words}, text_col)
-    rarest = sorted({max(n.words, key=lambda w: rarity[w]) for n in (*phrases, *notices)})
+    rarest = sorted({max(n.key, key=lambda w: rarity[w]) for n in (*phrases, *notices)})
     rows = documents.select(F.col(id_col), split_words(F.col(text_col)).alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rarest), i)), lambda p: p.isNotNull())
     rows = rows.select(id_col, "words", places.alias("places"))
@@ -125,7 +125,7 @@ def scan_licenses(
     named = []
     for n in notices:
         key = next(i for i in range(len(n.words)) if n.words[i : i + len(n.key)] == n.key)
-        starts = _complete(words, _starts(words, at, n.words, rarity), n.key, key)
+        starts = F.transform(_complete(words, _starts(words, at, n.key, rarity), n.key), lambda s: s - key)
         named.append(F.struct(F.lit(n.label).alias("label"), _share(words, starts, n.words, rarity).alias("share")))
     rows = rows.select(
         id_col,

@@ -25,3 +25,9 @@ def test_places_and_labels(spark):
         assert labels <= set(r.labels.split(",")) and 0 <= r.score <= 1
     assert got[10].labels == "cc-by-nc" and got[9].labels == "gpl" and got[13].labels == ""
     assert scan_licenses(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_notice_without_its_rarest_word(spark):
+    texts = ["Under the terms of the Mozilla Public License", "use in source and binary forms", "to the", "redistribution"]
+    got = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["mpl", "bsd", "", ""]
