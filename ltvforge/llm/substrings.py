@@ -89,13 +89,25 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.T
         yield pa.Table.from_batches(waiting)
 
 
+def _same_place(rows: pa.RecordBatch | pa.Table, last: pa.RecordBatch | None = None) -> np.ndarray:
+    """Whether each row has the document and run of the one before it; ``last`` comes before the first."""
+    out = np.ones(rows.num_rows, bool)
+    for name in ("id", "run"):
+        column = rows[name]
+        out[0] &= last is not None and last[name][0] == column[0]
+        out[1:] &= np.asarray(pc.fill_null(pc.equal(column.slice(1), column.slice(0, len(column) - 1)), False))
+    return out
+
+
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop runs that cannot repeat; ``copy`` tells those that repeat as a whole from those to be looked at.
 
     Rows come by gram, then ``whole``, then place.  The first row of each ``whole``
     stays if another ``whole`` has its gram; one is held back until the next is known.
+    The same place twice comes from a repeated document row and is no copy.
     """
     before = (None, None)
+    last: pa.RecordBatch | None = None
     held: pa.RecordBatch | None = None
     held_before = None
     flagged = lambda rows, copy: rows.append_column("copy", pa.array(np.full(rows.num_rows, copy)))
@@ -107,7 +119,8 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same[0] = before == (gram[0], whole[0])
         same[1:] = (gram[1:] == gram[:-1]) & (whole[1:] == whole[:-1])
         before = (gram[-1], whole[-1])
-        yield flagged(batch.filter(pa.array(same)), True)
+        yield flagged(batch.filter(pa.array(same & ~_same_place(batch, last))), True)
+        last = batch.slice(len(gram) - 1)
         firsts = batch.filter(pa.array(~same))
         if held is not None:
             firsts = pa.Table.from_batches([held, firsts]).combine_chunks().to_batches()[0]
@@ -168,7 +181,8 @@ def has_earlier(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
 def _find_repeats(length: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, CHUNK // 40):
-            table = table.sort_by([("id", "ascending"), ("run", "ascending")]).combine_chunks()
+            table = table.sort_by([("id", "ascending"), ("run", "ascending")])
+            table = table.filter(pa.array(~_same_place(table))).combine_chunks()
             run = table["run"].to_numpy()
             count, shift = (run >> 10) & 1023, run & 1023
             text = table["bytes"].combine_chunks()
@@ -264,8 +278,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
     ``n_spans`` (maximal removed runs), ``kept_sha256`` of the bytes left and
     ``kept_text``, which leaves out characters that lost some of their bytes.
 
-    Null texts are empty; texts under ``length`` bytes lose nothing.  Ids must be
-    unique; other columns are not read.
+    Null texts are empty; texts under ``length`` bytes lose nothing.  Rows repeated in
+    full count as one document, and each of them gets its result; different texts must
+    have different ids.  Other columns are not read.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     spans = repeated_spans(rows, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -285,6 +300,7 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     left is dropped; one that was empty before stays.
     """
     left = remove_repeats(documents, length).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("__kept"))
+    left = left.dropDuplicates(["doc_id"])
     cut = documents.join(left, "doc_id", "left").where("`__kept` is null or `__kept` != ''")
     changed = F.col("__kept").isNotNull()
     texts = {"text": F.coalesce("__kept", "text")}

@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from ltvforge.llm.substrings import remove_repeats
+from ltvforge.llm.substrings import cut_repeats, remove_repeats
 from tests.llm.rows import documents
 
 
@@ -39,3 +39,17 @@ def test_empty_table_and_kept_text(spark):
     passage = " ".join(f"word{i}" for i in range(40))
     got = remove_repeats(documents(spark, [passage + "!", "Start. " + passage])).orderBy("doc_id").collect()
     assert [r.kept_text for r in got] == [passage + "!", "Start. "]
+
+
+def test_repeated_rows_count_as_one_document(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(300)
+    texts = [passage, text(200) + passage[50:250] + text(30), text(500), passage + text(40), passage]
+    docs = documents(spark, texts)
+    twice = docs.union(docs).union(docs.where("doc_id = 2"))
+    once = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    got = remove_repeats(twice).collect()
+    assert len(got) == 11 and all(r == once[r.doc_id] for r in got)
+    kept = sorted((r.doc_id, r.text) for r in cut_repeats(twice).collect())
+    assert kept == sorted((i, once[i].kept_text) for i in [0, 0, 1, 1, 2, 2, 2, 3, 3])
