@@ -1,16 +1,15 @@
 """Remove long repeated substrings, keeping the first occurrence of each.
 
 A byte goes when a string of ``length`` bytes that covers it also starts earlier.
-Deciding that for one start needs its longest previous factor: in suffix order, the
-nearest earlier positions before and after it share the longest prefixes with it, so
-it has an earlier match exactly when a smaller position lies in its run of suffixes
-that agree on ``length`` bytes.
+Only whether an earlier match has ``length`` bytes matters, not how long it is.  So no
+suffix array or longest previous factor is computed: strings of ``length`` bytes are
+sorted, and in a run of equal ones all but that with the smallest position go.
 
 Sorting every suffix of a corpus would move each byte a hundred times.  Instead,
 every string of ``length`` bytes is represented by its smallest gram (the same one
 wherever the string stands).  Only strings whose gram occurs more than once can
 repeat, and strings with equal grams meet in one partition.  Where all that a gram represents is the same in two places, the later one
-goes as a whole; the bytes of the others are fetched and their suffixes are sorted.
+goes as a whole, found by a hash; the bytes of the others are fetched and their strings sorted.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from ltvforge.llm.words import CASED, mix, prefix_hash, sliding_min, span_hash,
 
 LENGTH = 100
 GRAM = 32
-#: Suffixes sorted together in a task; a larger group of equal grams is sorted by relative place.
+#: Strings sorted together in a task; a larger group of equal grams is sorted by relative place.
 CHUNK = 150_000
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -164,8 +163,8 @@ def _cut_strings(length: int) -> Callable:
 def has_earlier(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Whether each fixed-length string equals one with a smaller ``order``.
 
-    Strings are put in suffix order; in a run of equal ones all but the smallest
-    position have a previous smaller position there.
+    Strings are sorted; in a run of equal ones all but the smallest position have a
+    smaller one there.
     """
     if not len(strings):
         return np.zeros(0, bool)
