@@ -13,6 +13,7 @@ from ltvforge.llm import (
     licenses,
     near_duplicates,
     neighbours,
+    ordered_packing,
     packing,
     quality,
     substrings,
@@ -71,3 +72,10 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probability of every document under a model of the corpus."""
     return language_model.score_texts(read_table(spark, source_dir, "documents"))
+
+
+def ordered_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2,048 tokens, with a checksum of their ids."""
+    documents = read_table(spark, source_dir, "documents")
+    pieces = ordered_packing.pack_in_order(documents, ordered_packing.default_tokenizer())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
