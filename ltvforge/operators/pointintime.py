@@ -4,7 +4,7 @@ For an anchor day ``w`` the lookback is ``[w - LB, w]`` and the lookahead
 ``[w + 1, w + LA]``.  Features aggregate the lookback rows; the label sums
 the value of the lookahead rows.
 
-Plan shape (the same for every anchor kind):
+Plan shape:
 
 1. ``groupBy(customer, day)`` reduces transactions to mergeable per-day
    partials (count, sum, count of non-NULL, min, max, set of strings).
@@ -12,18 +12,22 @@ Plan shape (the same for every anchor kind):
    holds at most one row per calendar day, so a guest account with a third
    of all orders is no larger than any daily buyer.
 2. ``repartition(customer)`` moves only these per-day rows.
-3. Each per-day row is expanded to the anchors it feeds (rolling anchors) or
-   joined to the customer's given anchor, flagged lookback or lookahead,
-   and merged by ``groupBy(customer, anchor)``.  That aggregation is
-   satisfied by the customer partitioning, so the expanded rows never
-   cross the network.
+3. Rolling anchors: a customer's features change only on days when a row enters
+   or leaves the lookback, and its label only when one enters or leaves the
+   lookahead.  Windows over the customer's days aggregate once for each such day,
+   and the stretch up to the next one is expanded to its anchors last, so expanded
+   rows are neither aggregated nor sent anywhere.
+   Given anchors: per-day rows are joined to the customer's anchor and merged by
+   ``groupBy(customer, anchor)`` within the customer's partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ltvforge.functions import calendar_split, distinct_list, hash_bucket, hash_split, utc_date
@@ -36,18 +40,30 @@ DAY = "__d"
 VAL = "__v"
 ANCHOR = "__w"
 COUNT = "__n"
+START = "__from"
 
 NUMERIC_AGGS = ("avg", "max", "min", "sum")
+STRING_AGGS = ("n_distinct", "unique_list")
 
-# Values are summed as exact decimals so that running-total differences and
-# the "> threshold" label never depend on floating-point summation order.
+# Values are summed as exact decimals so that results never depend on
+# floating-point summation order.
 MONEY = "decimal(38,10)"
-STRING_AGGS = ("n_distinct", "unique_list")
+
+# Aggregates that merge from per-day partials, with the partials each needs: the sum,
+# the count of values, the highest, the lowest, and the moments (count, mean, squares).
+SAMPLE_SPREAD = ("stddev", "stddev_samp", "std", "variance", "var_samp")
+POPULATION_SPREAD = ("stddev_pop", "var_pop")
+PARTIALS = {"avg": "sk", "sum": "sk", "count": "k", "max": "h", "min": "l"} | dict.fromkeys(SAMPLE_SPREAD + POPULATION_SPREAD, "skhlm")
 
 
 @dataclass(frozen=True)
 class FeatureRecipe:
-    """Which aggregates to build over the lookback rows."""
+    """Which aggregates to build over the lookback rows.
+
+    ``numeric_aggs`` takes any one-argument aggregate that Spark knows, in any case.
+    Those in ``PARTIALS`` merge from per-day partials; others are computed from the
+    single rows of each lookback, which costs more.
+    """
 
     columns: FeatureColumns
     numeric_aggs: tuple[str, ...] = NUMERIC_AGGS
@@ -55,13 +71,38 @@ class FeatureRecipe:
     recency_frequency: bool = True
 
     def __post_init__(self):
-        bad = set(self.numeric_aggs) - set(NUMERIC_AGGS)
+        object.__setattr__(self, "numeric_aggs", tuple(a.lower() for a in self.numeric_aggs))
+        bad = [a for a in self.named if not _is_aggregate(a)]
         if bad:
-            raise ValueError(f"unsupported numeric aggregates {sorted(bad)}; use {NUMERIC_AGGS}")
+            raise ValueError(f"{bad} are not aggregates of one number")
         bad = set(self.string_aggs) - set(STRING_AGGS)
         if bad:
             raise ValueError(f"unsupported string aggregates {sorted(bad)}; use {STRING_AGGS}")
 
+    @property
+    def numbers(self) -> tuple[str, ...]:
+        """Columns that numeric aggregates apply to, flags as 0 and 1."""
+        return self.columns.numeric + self.columns.boolean
+
+    @property
+    def named(self) -> tuple[str, ...]:
+        """Aggregates that don't merge from partials."""
+        return tuple(a for a in self.numeric_aggs if a not in PARTIALS)
+
+    @property
+    def partials(self) -> set[str]:
+        return set("".join(PARTIALS.get(a, "") for a in self.numeric_aggs))
+
+
+def _is_aggregate(name: str) -> bool:
+    """Whether Spark has a one-argument aggregate of this name; the plan is only analysed, not run."""
+    spark = SparkSession.active()
+    try:
+        spark.range(1).groupBy().agg(F.call_function(name, F.col("id").cast("double")))
+    except (AnalysisException, ParseException):
+        return False
+    return name.replace("_", "").isalnum()
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -78,6 +119,13 @@ class SplitRule:
     test_month: int = 3
 
 
+def exact_amount(name: str) -> Column:
+    """A number as an exact decimal; one that is infinite, not a number or too large is an error."""
+    exact = F.expr(f"try_cast(`{name}` AS {MONEY})")
+    message = F.concat(F.lit(f"column {name} holds an amount that can't be summed: "), F.col(name).cast("string"))
+    return F.when(F.col(name).isNotNull(), F.coalesce(exact, F.raise_error(message).cast(MONEY)))
+
+
 def prepare_transactions(df: DataFrame, spec: TransactionSpec, columns: FeatureColumns) -> DataFrame:
     """Project to customer text, UTC day number, value (NULL as 0) and feature columns.
 
@@ -89,7 +137,7 @@ def prepare_transactions(df: DataFrame, spec: TransactionSpec, columns: FeatureC
     return df.select(
         F.col(spec.customer_col).cast("string").alias(CUST),
         F.unix_date(day).alias(DAY),
-        F.coalesce(F.expr(f"try_cast(`{spec.value_col}` AS {MONEY})"), F.lit(0).cast(MONEY)).alias(VAL),
+        F.coalesce(exact_amount(spec.value_col), F.lit(0).cast(MONEY)).alias(VAL),
         *[F.col(c) for c in columns.features],
     )
 
@@ -104,80 +152,104 @@ def day_bounds(tx: DataFrame) -> tuple[int | None, int | None]:
     return row["lo"], row["hi"]
 
 
+def _number(recipe: FeatureRecipe, name: str) -> Column:
+    return F.col(name).cast("int") if name in recipe.columns.boolean else F.col(name)
+
+
 def _partials(recipe: FeatureRecipe) -> list[Column]:
     cols = recipe.columns
     out = [F.count(F.lit(1)).alias(COUNT), F.sum(VAL).alias(VAL)]
-    for i, c in enumerate(cols.numeric + cols.boolean):
-        x = F.col(c).cast("int") if c in cols.boolean else F.col(c)
-        # Floating amounts are summed as exact decimals: the result then does not
-        # depend on summation order, so it is the same under any partitioning.
-        exact = F.expr(f"try_cast(`{c}` AS {MONEY})") if c in cols.floating else x
-        out += [
-            F.sum(exact).alias(f"__s{i}"),
-            F.count(x).alias(f"__k{i}"),
-            F.max(x).alias(f"__hi{i}"),
-            F.min(x).alias(f"__lo{i}"),
-        ]
+    for i, c in enumerate(recipe.numbers):
+        x = _number(recipe, c)
+        real = x.cast("double")
+        made = {
+            "s": F.sum(exact_amount(c) if c in cols.floating else x),
+            "k": F.count(x),
+            "h": F.max(x),
+            "l": F.min(x),
+            "m": F.struct(F.count(x).alias("n"), F.avg(real).alias("mean"), (F.var_pop(real) * F.count(x)).alias("squares")),
+        }
+        out += [made[kind].alias(f"__{kind}{i}") for kind in sorted(recipe.partials)]
     for j, c in enumerate(cols.string):
         out.append(F.collect_set(F.col(c)).alias(f"__set{j}"))
     return out
 
 
-def customer_days(tx: DataFrame, recipe: FeatureRecipe) -> DataFrame:
-    """Per (customer, day) mergeable partials, partitioned by customer."""
-    keyed = tx.where(F.col(CUST).isNotNull() & F.col(DAY).isNotNull())
-    return keyed.groupBy(CUST, DAY).agg(*_partials(recipe)).repartition(CUST)
+def customer_days(tx: DataFrame, recipe: FeatureRecipe, expanding: bool = False) -> DataFrame:
+    """Per (customer, day) mergeable partials, partitioned by customer.
 
+    With ``expanding`` the number of partitions is the session's for shuffles: the rows
+    are few, but each becomes hundreds, so adaptive execution must not join them up.
+    """
+    keyed = tx.where(F.col(CUST).isNotNull() & F.col(DAY).isNotNull())
+    return _by_customer(keyed.groupBy(CUST, DAY).agg(*_partials(recipe)), expanding)
 
-def _merge(recipe: FeatureRecipe, with_labels: bool, string_values: bool = False, running: bool = False) -> list[Column]:
-    """Aggregates over flagged rows: lookback rows feed features, the rest the label.
 
-    With ``string_values`` the text features arrive as one row per
-    (customer, anchor, value) in ``__sv`` with its column index in ``__sj``;
-    otherwise as per-day sets that are merged here.  With ``running`` the
-    label comes from running totals: the last lookback day's total ``C(w)``
-    and the total ``C(w + LA)`` carried by the lookahead row.
-    """
-    lb = F.col("__lb")
-    cols = recipe.columns
+def _by_customer(days: DataFrame, expanding: bool) -> DataFrame:
+    fixed = [int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if expanding else []
+    return days.repartition(*fixed, CUST)
 
-    def on_lb(c: Column) -> Column:
-        return F.when(lb, c)
 
-    out = [F.sum(on_lb(F.col(COUNT))).alias("__cnt")]
-    if with_labels and running:
-        at_w = F.max(F.when(lb & (F.coalesce(F.col("__next"), F.lit(2**31 - 1)) > F.col(ANCHOR)), F.col("__cum")))
-        ahead = F.max(F.when(~lb, F.col("__cum")))
-        out.append((ahead - at_w).alias("__fv"))
-    elif with_labels:
-        out.append(F.sum(F.when(~lb, F.col(VAL))).alias("__fv"))
+def _merge(recipe: FeatureRecipe, pick: Callable[[str], Column]) -> dict[str, Column]:
+    """Aggregates that merge per-day partials; ``pick`` gives a partial on lookback days, else NULL."""
+    out = {"__cnt": F.sum(pick(COUNT))}
     if recipe.recency_frequency:
-        out += [F.max(on_lb(F.col(DAY))).alias("__last"), F.min(on_lb(F.col(DAY))).alias("__first")]
-    for i, c in enumerate(cols.numeric + cols.boolean):
-        if "avg" in recipe.numeric_aggs or "sum" in recipe.numeric_aggs:
-            out.append(F.sum(on_lb(F.col(f"__s{i}"))).alias(f"__s{i}"))
-            out.append(F.sum(on_lb(F.col(f"__k{i}"))).alias(f"__k{i}"))
-        if "max" in recipe.numeric_aggs:
-            out.append(F.max(on_lb(F.col(f"__hi{i}"))).alias(f"__hi{i}"))
-        if "min" in recipe.numeric_aggs:
-            out.append(F.min(on_lb(F.col(f"__lo{i}"))).alias(f"__lo{i}"))
-    for j, _ in enumerate(cols.string):
-        if string_values:
-            out.append(F.collect_list(F.when(F.col("__sj") == j, F.col("__sv"))).alias(f"__set{j}"))
-        else:
-            out.append(F.array_distinct(F.flatten(F.collect_list(on_lb(F.col(f"__set{j}"))))).alias(f"__set{j}"))
+        out |= {"__last": F.max(pick(DAY)), "__first": F.min(pick(DAY))}
+    merge = {"s": F.sum, "k": F.sum, "h": F.max, "l": F.min, "m": F.collect_list}
+    for i, _ in enumerate(recipe.numbers):
+        out |= {f"__{kind}{i}": merge[kind](pick(f"__{kind}{i}")) for kind in sorted(recipe.partials)}
+    return out | {f"__set{j}": F.collect_list(pick(f"__set{j}")) for j, _ in enumerate(recipe.columns.string)}
+
+
+def _spread(i: int, agg: str) -> Column:
+    """Variance or standard deviation from per-day moments, exactly 0 for equal values."""
+    n, mean = F.col(f"__k{i}"), F.col(f"__s{i}").cast("double") / F.col(f"__k{i}")
+    squares = F.aggregate(
+        f"__m{i}", F.lit(0.0), lambda total, day: total + F.when(day["n"] > 0, day["squares"] + day["n"] * (day["mean"] - mean) ** 2).otherwise(0.0)
+    )
+    least = 2 if agg in SAMPLE_SPREAD else 1
+    variance = F.when(F.col(f"__h{i}") == F.col(f"__l{i}"), 0.0).otherwise(squares / (n - (least - 1)))
+    return F.when(n >= least, variance if "var" in agg else F.sqrt(variance))
+
+
+def _features(recipe: FeatureRecipe) -> list[Column]:
+    """Named feature columns from merged partials."""
+    cols, out = recipe.columns, []
+    for i, c in enumerate(recipe.numbers):
+        for agg in recipe.numeric_aggs:
+            some = F.col(f"__k{i}") > 0
+            if agg == "avg":
+                expr = F.when(some, F.col(f"__s{i}").cast("double") / F.col(f"__k{i}"))
+            elif agg == "sum":
+                expr = F.when(some, F.col(f"__s{i}").cast("double") if c in cols.floating else F.col(f"__s{i}"))
+            elif agg == "count":
+                expr = F.col(f"__k{i}").cast("long")
+            elif agg in ("max", "min"):
+                expr = F.col(f"__{'h' if agg == 'max' else 'l'}{i}")
+            else:
+                expr = _spread(i, agg) if agg in PARTIALS else F.col(f"{agg}_{c}")
+            out.append(expr.alias(f"{agg}_{c}"))
+    for j, c in enumerate(cols.string):
+        values = F.array_distinct(F.flatten(f"__set{j}"))
+        made = {"n_distinct": F.size(values).cast("long"), "unique_list": distinct_list(values)}
+        out += [made[agg].alias(f"{agg}_{c}") for agg in recipe.string_aggs]
     return out
 
 
-def _finish(
-    merged: DataFrame,
-    recipe: FeatureRecipe,
-    window: WindowSpec,
-    with_labels: bool,
-    split: SplitRule | None,
-    label_threshold: float,
-) -> DataFrame:
-    cols = recipe.columns
+def _with_named(merged: DataFrame, tx: DataFrame, recipe: FeatureRecipe, window: WindowSpec, at: str) -> DataFrame:
+    """Add aggregates that don't merge, each from the single rows in the lookback of ``at``."""
+    if not recipe.named:
+        return merged
+    rows = tx.where(F.col(DAY).isNotNull()).select(CUST, DAY, *(_number(recipe, c).alias(c) for c in recipe.numbers))
+    inside = F.col(DAY).between(F.col(at) - window.lookback, F.col(at))
+    values = merged.select(CUST, at).distinct().join(rows, CUST).where(inside).groupBy(CUST, at).agg(
+        *[F.call_function(agg, F.col(c)).alias(f"{agg}_{c}") for c in recipe.numbers for agg in recipe.named]
+    )
+    return merged.join(values, [CUST, at], "left")
+
+
+def _finish(rows: DataFrame, recipe: FeatureRecipe, window: WindowSpec, split: SplitRule | None, label_threshold: float | None) -> DataFrame:
+    """Result columns of rows that hold an anchor, the bucket, merged partials and named features."""
     w = F.date_from_unix_date(F.col(ANCHOR))
     out = [
         F.col(CUST).alias("customer_id"),
@@ -186,12 +258,10 @@ def _finish(
         F.date_add(w, 1).alias("lookahead_start"),
         F.date_add(w, window.lookahead).alias("lookahead_stop"),
     ]
-    if with_labels:
-        fv = F.coalesce(F.col("__fv"), F.lit(0).cast(MONEY))
-        label = F.when(fv > F.lit(label_threshold).cast(MONEY), F.lit(1)).otherwise(F.lit(0))
-        out += [fv.cast("double").alias("future_value"), label.alias("future_value_classification")]
+    if label_threshold is not None:
+        out += _labels(label_threshold)
     if split is not None:
-        bucket = hash_bucket(F.col(CUST))
+        bucket = F.col("__bucket")
         if split.kind == "hash":
             rule = hash_split(bucket, split.test_max, split.validate_max)
         elif split.kind == "calendar":
@@ -205,25 +275,38 @@ def _finish(
             (F.col(ANCHOR) - F.col("__first")).cast("int").alias("days_since_first_transaction"),
             F.col("__cnt").cast("long").alias("count_transactions"),
         ]
-    for i, c in enumerate(cols.numeric + cols.boolean):
-        for agg in recipe.numeric_aggs:
-            total = F.col(f"__s{i}").cast("double") if c in cols.floating else F.col(f"__s{i}")
-            if agg == "avg":
-                expr = F.when(F.col(f"__k{i}") > 0, total.cast("double") / F.col(f"__k{i}"))
-            elif agg == "sum":
-                expr = F.when(F.col(f"__k{i}") > 0, total)
-            elif agg == "max":
-                expr = F.col(f"__hi{i}")
-            else:
-                expr = F.col(f"__lo{i}")
-            out.append(expr.alias(f"{agg}_{c}"))
-    for j, c in enumerate(cols.string):
-        for agg in recipe.string_aggs:
-            if agg == "n_distinct":
-                out.append(F.size(F.col(f"__set{j}")).cast("long").alias(f"n_distinct_{c}"))
-            else:
-                out.append(distinct_list(F.col(f"__set{j}")).alias(f"unique_list_{c}"))
-    return merged.where(F.col("__cnt") > 0).select(*out)
+    names = [f"{agg}_{c}" for c in recipe.numbers for agg in recipe.numeric_aggs]
+    names += [f"{agg}_{c}" for c in recipe.columns.string for agg in recipe.string_aggs]
+    return rows.select(*out, *[F.col(f"`{n}`") for n in names])
+
+
+def _labels(threshold: float) -> list[Column]:
+    value = F.coalesce(F.col("__fv"), F.lit(0).cast(MONEY))
+    label = F.when(value > F.lit(threshold).cast(MONEY), F.lit(1)).otherwise(F.lit(0))
+    return [value.cast("double").alias("future_value"), label.alias("future_value_classification")]
+
+
+def _described(merged: DataFrame, recipe: FeatureRecipe, *keep: str) -> DataFrame:
+    """Turn merged partials into features, once for each merged row."""
+    kept = [*keep, "__cnt", *(["__last", "__first"] if recipe.recency_frequency else [])]
+    return merged.select(CUST, *kept, hash_bucket(F.col(CUST)).alias("__bucket"), *_features(recipe))
+
+
+def _change_days(days: DataFrame, *others: Column) -> DataFrame:
+    """A customer's days, each with its partials in ``__own``, and ``others`` without any, as ``START``."""
+    own = F.struct(*[F.col(c) for c in days.columns if c != CUST])
+    marks = [F.struct(F.col(DAY).alias("at"), own.alias("own"))]
+    marks += [F.struct(other.cast("int").alias("at"), F.lit(None).alias("own")) for other in others]
+    found = days.select(CUST, F.explode(F.array(*marks)).alias("__mark"))
+    return found.select(CUST, F.col("__mark.at").alias(START), F.col("__mark.own").alias("__own")).where(F.col(START).isNotNull())
+
+
+def _anchors_of_stretch(lo: int, hi: int, step: int) -> Column:
+    """Spine days ``lo + k * step`` from a change day to the day before the next one (empty when none)."""
+    start = F.greatest(F.col(START), F.lit(lo))
+    stop = F.least(F.col("__next") - 1, F.lit(hi))
+    first = start + F.pmod(F.lit(lo) - start, F.lit(step))
+    return F.when(first <= stop, F.sequence(first, stop, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
 def rolling_table(
@@ -235,87 +318,27 @@ def rolling_table(
     with_labels: bool = True,
     split: SplitRule | None = SplitRule(),
     label_threshold: float = DEFAULT_LABEL_THRESHOLD,
+    tx: DataFrame | None = None,
 ) -> DataFrame:
     """Rows for every (customer, spine anchor) with lookback activity.
 
-    Anchors are ``lo, lo + step, ...`` up to ``hi`` (day numbers).  Each
-    per-day row is expanded to the anchors it feeds: ``[d, d + LB]`` as
-    lookback and, with labels, ``[d - LA, d - 1]`` as lookahead.
+    Anchors are ``lo, lo + step, ...`` up to ``hi`` (day numbers).  ``tx`` holds the single
+    transactions, for aggregates that need them.
     """
-    step = window.step_days
     d = F.col(DAY)
-    sets = [f"__set{j}" for j in range(len(recipe.columns.string))]
-    days = cd.drop(*sets)
-    lookback = _anchor_days(F.greatest(d, F.lit(lo)), F.least(d + window.lookback, F.lit(hi)), lo, step)
-    tagged = F.transform(lookback, lambda x: F.struct(x.alias("w"), F.lit(True).alias("lb")))
+    changes = _change_days(cd, d + window.lookback + 1, *([d - window.lookahead] if with_labels else []))
+    order = Window.partitionBy(CUST).orderBy(START)
+    back, ahead = order.rangeBetween(-window.lookback, 0), order.rangeBetween(1, window.lookahead)
+    merged = [c.over(back).alias(name) for name, c in _merge(recipe, lambda name: F.col(f"__own.{name}")).items()]
     if with_labels:
-        # Running value total per customer: the label of anchor w is C(w + LA) - C(w).
-        order = Window.partitionBy(CUST).orderBy(DAY)
-        days = days.withColumn("__cum", F.sum(VAL).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        days = days.withColumn("__next", F.lead(DAY).over(order))
-        nxt = F.coalesce(F.col("__next"), F.lit(2**31 - 1))
-        # Anchors whose w + LA falls on or after this day and before the next one.
-        ahead_hi = F.least(nxt - 1 - window.lookahead, d - 1, F.lit(hi))
-        ahead = _anchor_days(F.greatest(d - window.lookahead, F.lit(lo)), ahead_hi, lo, step)
-        tagged = F.concat(tagged, F.transform(ahead, lambda x: F.struct(x.alias("w"), F.lit(False).alias("lb"))))
-    expanded = days.select("*", F.explode(tagged).alias("__a")).select("*", F.col("__a.w").alias(ANCHOR), F.col("__a.lb").alias("__lb")).drop("__a")
-    numeric_recipe = FeatureRecipe(
-        FeatureColumns(recipe.columns.numeric, recipe.columns.boolean, (), recipe.columns.skipped, recipe.columns.floating),
-        recipe.numeric_aggs, recipe.string_aggs, recipe.recency_frequency,
-    )
-    merged = expanded.groupBy(CUST, ANCHOR).agg(*_merge(numeric_recipe, with_labels, running=True))
-    if sets:
-        # Text lists aggregate separately over narrow (customer, anchor, value) rows,
-        # so the wide numeric partials stay in a code-generated hash aggregate.
-        values = _string_anchor_rows(cd, recipe, window, lo, hi)
-        lists = values.groupBy(CUST, ANCHOR).agg(
-            *[F.collect_list(F.when(F.col("__sj") == j, F.col("__sv"))).alias(s) for j, s in enumerate(sets)]
-        )
-        # The list side grows with the expansion, which size estimates do not see: never broadcast it.
-        merged = merged.join(lists.hint("merge"), [CUST, ANCHOR], "left")
-        empty = F.array().cast("array<string>")
-        merged = merged.select(*[c for c in merged.columns if c not in sets], *[F.coalesce(F.col(s), empty).alias(s) for s in sets])
-    return _finish(merged, recipe, window, with_labels, split, label_threshold)
-
-
-def _anchor_days(start: Column, stop: Column, lo: int, step: int) -> Column:
-    """Spine days ``lo + k * step`` inside ``[start, stop]`` (empty when none)."""
-    first = start + F.pmod(F.lit(lo) - start, F.lit(step))
-    return F.when(first <= stop, F.sequence(first, stop, F.lit(step))).otherwise(F.array().cast("array<int>"))
-
-
-def _string_anchor_rows(cd: DataFrame, recipe: FeatureRecipe, window: WindowSpec, lo: int, hi: int) -> DataFrame:
-    """One row per (customer, anchor, distinct text value) present in the anchor's lookback.
-
-    A value seen on day ``d`` covers anchors ``[d, d + LB]``.  Per customer and
-    value, overlapping or touching covers merge into runs (a window over that
-    customer's days, at most one row per calendar day), and each run is
-    expanded once, so no value is repeated for an anchor.
-    """
-    parts = []
-    for j, _ in enumerate(recipe.columns.string):
-        values = cd.select(CUST, DAY, F.explode(F.col(f"__set{j}")).alias("__sv"))
-        order = Window.partitionBy(CUST, "__sv").orderBy(DAY)
-        prev = F.lag(DAY).over(order)
-        fresh = F.when(prev.isNull() | (F.col(DAY) > prev + window.lookback + 1), 1).otherwise(0)
-        flagged = values.withColumn("__new", fresh)
-        runs = flagged.withColumn("__run", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        spans = runs.groupBy(CUST, "__sv", "__run").agg(F.min(DAY).alias("__rs"), F.max(DAY).alias("__re"))
-        start = F.greatest(F.col("__rs"), F.lit(lo))
-        stop = F.least(F.col("__re") + window.lookback, F.lit(hi))
-        parts.append(
-            spans.select(
-                CUST,
-                F.explode(_anchor_days(start, stop, lo, window.step_days)).alias(ANCHOR),
-                F.lit(True).alias("__lb"),
-                F.lit(j).alias("__sj"),
-                "__sv",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        merged.append(F.sum(f"__own.{VAL}").over(ahead).alias("__fv"))
+    # Several changes on one day see the same rows; all but the last give an empty stretch.
+    stretches = changes.select(CUST, START, F.lead(START).over(order).alias("__next"), *merged)
+    stretches = stretches.where((F.col("__cnt") > 0) & (F.col("__next") > F.col(START)) & (F.col("__next") > lo) & (F.col(START) <= hi))
+    stretches = _with_named(stretches, tx, recipe, window, START)
+    features = _described(stretches, recipe, START, "__next", *(["__fv"] if with_labels else []))
+    rows = features.withColumn(ANCHOR, F.explode(_anchors_of_stretch(lo, hi, window.step_days)))
+    return _finish(rows, recipe, window, split, label_threshold if with_labels else None)
 
 
 def anchored_table(
@@ -326,6 +349,7 @@ def anchored_table(
     with_labels: bool = True,
     split: SplitRule | None = SplitRule(),
     label_threshold: float = DEFAULT_LABEL_THRESHOLD,
+    tx: DataFrame | None = None,
 ) -> DataFrame:
     """Rows for given ``(customer, anchor day number)`` pairs with lookback activity.
 
@@ -335,51 +359,41 @@ def anchored_table(
     """
     d, w = F.col(DAY), F.col(ANCHOR)
     hi = w + window.lookahead if with_labels else w
-    joined = cd.join(anchors, CUST).where((d >= w - window.lookback) & (d <= hi)).withColumn("__lb", d <= w)
-    merged = joined.groupBy(CUST, ANCHOR).agg(*_merge(recipe, with_labels))
-    return _finish(merged, recipe, window, with_labels, split, label_threshold)
+    joined = cd.join(anchors, CUST).where((d >= w - window.lookback) & (d <= hi))
+    merged = [c.alias(name) for name, c in _merge(recipe, lambda name: F.when(d <= w, F.col(name))).items()]
+    if with_labels:
+        merged.append(F.sum(F.when(d > w, F.col(VAL))).alias("__fv"))
+    rows = _with_named(joined.groupBy(CUST, ANCHOR).agg(*merged).where("__cnt > 0"), tx, recipe, window, ANCHOR)
+    described = _described(rows, recipe, ANCHOR, *(["__fv"] if with_labels else []))
+    return _finish(described, recipe, window, split, label_threshold if with_labels else None)
 
 
 def fixed_anchor_table(cd: DataFrame, recipe: FeatureRecipe, window: WindowSpec, anchor: int) -> DataFrame:
     """Scoring rows for every customer active in ``[anchor - LB, anchor]``, anchored on ``anchor``."""
-    d = F.col(DAY)
-    active = cd.where((d >= anchor - window.lookback) & (d <= anchor))
-    flagged = active.withColumn(ANCHOR, F.lit(anchor)).withColumn("__lb", F.lit(True))
-    merged = flagged.groupBy(CUST, ANCHOR).agg(*_merge(recipe, False))
-    return _finish(merged, recipe, window, False, None, DEFAULT_LABEL_THRESHOLD)
+    active = cd.where(F.col(DAY).between(anchor - window.lookback, anchor))
+    merged = active.groupBy(CUST).agg(*[c.alias(name) for name, c in _merge(recipe, F.col).items()])
+    return _finish(_described(merged.withColumn(ANCHOR, F.lit(anchor)), recipe, ANCHOR), recipe, window, None, None)
 
 
 def spine_labels(
-    cd: DataFrame,
-    customers: DataFrame,
-    window: WindowSpec,
-    lo: int,
-    hi: int,
-    label_threshold: float = DEFAULT_LABEL_THRESHOLD,
+    tx: DataFrame, window: WindowSpec, lo: int, hi: int, label_threshold: float = DEFAULT_LABEL_THRESHOLD
 ) -> DataFrame:
-    """Future value and label for every customer on every spine day.
+    """Future value and label for every customer on every spine day, active or not.
 
-    Each customer in ``customers`` (column ``__c``) contributes one grid row
-    per spine day (value 0) and each per-day row its value to the anchors
-    whose lookahead covers it; one ``groupBy`` merges both.
+    The label changes only when a day enters or leaves the lookahead, so it is summed
+    once for each such day and for ``lo``, and each stretch is expanded last.
     """
-    d = F.col(DAY)
-    if lo > hi:
-        grid_days = F.array().cast("array<int>")
-    else:
-        grid_days = F.sequence(F.lit(lo), F.lit(hi))
-    grid = customers.select(CUST, F.explode(grid_days).alias(ANCHOR), F.lit(0).cast(MONEY).alias(VAL))
-    start = F.greatest(d - window.lookahead, F.lit(lo))
-    stop = F.least(d - 1, F.lit(hi))
-    contrib = cd.where(start <= stop).select(CUST, F.explode(F.sequence(start, stop)).alias(ANCHOR), F.col(VAL))
-    fv = grid.unionByName(contrib).groupBy(CUST, ANCHOR).agg(F.sum(VAL).alias("__fv"))
+    days = tx.where(F.col(CUST).isNotNull()).groupBy(CUST, DAY).agg(F.sum(VAL).alias(VAL))
+    changes = _change_days(_by_customer(days, True), F.col(DAY) - window.lookahead, F.lit(lo))
+    order = Window.partitionBy(CUST).orderBy(START)
+    value = F.sum(f"__own.{VAL}").over(order.rangeBetween(1, window.lookahead)).alias("__fv")
+    stretches = changes.select(CUST, START, F.coalesce(F.lead(START).over(order), F.lit(hi + 1)).alias("__next"), value)
+    rows = stretches.withColumn(ANCHOR, F.explode(_anchors_of_stretch(lo, hi, 1)))
     w = F.date_from_unix_date(F.col(ANCHOR))
-    label = F.when(F.col("__fv") > F.lit(label_threshold).cast(MONEY), F.lit(1)).otherwise(F.lit(0))
-    return fv.select(
+    return rows.select(
         F.col(CUST).alias("customer_id"),
         w.alias("window_date"),
         F.date_add(w, 1).alias("lookahead_start"),
         F.date_add(w, window.lookahead).alias("lookahead_stop"),
-        F.col("__fv").cast("double").alias("future_value"),
-        label.cast("int").alias("future_value_classification"),
+        *_labels(label_threshold),
     )

@@ -60,14 +60,15 @@ def rolling_training_table(
 
     One row per customer and anchor with at least one transaction in the
     lookback; ``future_value`` sums the lookahead value (0 when none).
+    ``numeric_aggs`` names any aggregates of one number, such as ``stddev`` or ``median``.
     """
     p = prepare(df, spec, exclude)
     recipe = _recipe(p.columns, numeric_aggs=numeric_aggs, string_aggs=string_aggs, recency_frequency=recency_frequency)
     if p.lo is None:
         return _empty_like(p, window, True, split, recipe)
     lo, hi = p.lo + window.lookback, p.hi - window.lookahead
-    cd = pit.customer_days(p.tx, recipe)
-    return pit.rolling_table(cd, recipe, window, lo, hi, True, split, label_threshold)
+    cd = pit.customer_days(p.tx, recipe, expanding=True)
+    return pit.rolling_table(cd, recipe, window, lo, hi, True, split, label_threshold, p.tx)
 
 
 def first_purchase_anchors(cd: DataFrame, lo: int) -> DataFrame:
@@ -209,15 +210,11 @@ def future_value_labels(
     df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec(), label_threshold: float = DEFAULT_LABEL_THRESHOLD
 ) -> DataFrame:
     """Future value and label for every customer on every spine day, active or not."""
-    columns = FeatureColumns()
-    tx = pit.prepare_transactions(df, spec, columns)
+    tx = pit.prepare_transactions(df, spec, FeatureColumns())
     lo, hi = pit.day_bounds(tx)
-    recipe = pit.FeatureRecipe(columns, numeric_aggs=(), string_aggs=(), recency_frequency=False)
-    cd = pit.customer_days(tx, recipe)
-    customers = tx.where(F.col(pit.CUST).isNotNull()).select(pit.CUST).distinct()
     if lo is None:
-        return pit.spine_labels(cd, customers, window, 0, -1, label_threshold)
-    return pit.spine_labels(cd, customers, window, lo + window.lookback, hi - window.lookahead, label_threshold)
+        return pit.spine_labels(tx, window, 0, -1, label_threshold)
+    return pit.spine_labels(tx, window, lo + window.lookback, hi - window.lookahead, label_threshold)
 
 
 def restore_source_names(df: DataFrame, renames: dict[str, str]) -> DataFrame:
