@@ -368,11 +368,12 @@ def anchored_table(
     return _finish(described, recipe, window, split, label_threshold if with_labels else None)
 
 
-def fixed_anchor_table(cd: DataFrame, recipe: FeatureRecipe, window: WindowSpec, anchor: int) -> DataFrame:
+def fixed_anchor_table(cd: DataFrame, recipe: FeatureRecipe, window: WindowSpec, anchor: int, tx: DataFrame | None = None) -> DataFrame:
     """Scoring rows for every customer active in ``[anchor - LB, anchor]``, anchored on ``anchor``."""
     active = cd.where(F.col(DAY).between(anchor - window.lookback, anchor))
     merged = active.groupBy(CUST).agg(*[c.alias(name) for name, c in _merge(recipe, F.col).items()])
-    return _finish(_described(merged.withColumn(ANCHOR, F.lit(anchor)), recipe, ANCHOR), recipe, window, None, None)
+    rows = _with_named(merged.withColumn(ANCHOR, F.lit(anchor)), tx, recipe, window, ANCHOR)
+    return _finish(_described(rows, recipe, ANCHOR), recipe, window, None, None)
 
 
 def spine_labels(

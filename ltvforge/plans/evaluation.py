@@ -9,15 +9,15 @@ jobs pass real predictions through the same functions.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvforge.functions import round_half_even
-from ltvforge.operators import metrics
+from ltvforge.operators import asof, metrics
 from ltvforge.plans import retail, tables
-from ltvforge.session import checkpoint_dir
-from ltvforge.sources import append_table
+from ltvforge.sources import append_table, replace_table, table_exists, written_table
 from ltvforge.spec import WindowSpec
 
 STAND_IN = "stand_in_sum_total"
@@ -31,23 +31,19 @@ REPORT_METRICS = (
 )
 
 
-_MATERIALISED: dict = {}
-
-
 def training_rows(spark: SparkSession, source_dir: str, window: WindowSpec = WindowSpec()) -> DataFrame:
-    """The rolling training table over the shop's orders, checkpointed to cut its lineage.
+    """The rolling training table over the shop's orders, stored by split.
 
-    The checkpoint (in the session's shared checkpoint folder) is reused by
-    later jobs of the same application until the order files change.
+    It is built once for each state of the order files and found again by later jobs, of
+    other applications too.  A job on one split reads only that split's files.
     """
     files = retail.orders(spark, source_dir).select("_metadata.file_path", "_metadata.file_modification_time").distinct()
     version = files.agg(F.count("*"), F.max("file_modification_time"), F.sum(F.xxhash64("file_path").cast("decimal(38,0)"))).first()
-    key = (spark.sparkContext.applicationId, source_dir, window, tuple(version))
-    if key not in _MATERIALISED:
-        checkpoint_dir(spark)
+    name = f"training_rows/{hashlib.sha256(repr((source_dir, window, tuple(version))).encode()).hexdigest()[:24]}"
+    if not table_exists(spark, name):
         df = tables.rolling_training_table(retail.order_features(spark, source_dir), retail.ORDER_SPEC, window)
-        _MATERIALISED[key] = df.checkpoint(eager=True)
-    return _MATERIALISED[key]
+        replace_table(df, name, partition_by=["predefined_split_column"])
+    return written_table(spark, name)
 
 
 def with_stand_in(rows: DataFrame) -> DataFrame:
@@ -130,45 +126,42 @@ def bin_calibration_long(spark: SparkSession, source_dir: str, bins: int = 10) -
     return calibration_long_form(bin_calibration(spark, source_dir, bins))
 
 
-def realised_values(rows: DataFrame, orders: DataFrame, customer_col: str = "customer_id", date_col: str = "order_date", value_col: str = "Total") -> DataFrame:
+def realised_values(rows: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """What each row's customer spent in ``[lookahead_start, lookahead_stop]``, from the transactions.
 
-    Transactions are first reduced to customer-day sums (NULL amounts
-    skipped), so the range join pairs each row with at most one entry per
-    calendar day of its customer, however many orders that customer has.
-    Rows without any transaction in the window are dropped.
+    ``transactions`` counts the orders there; ``actual_value`` is NULL when none has an amount.
     """
-    from ltvforge.functions import utc_date
-
-    day = utc_date(orders, date_col)
-    daily = (
-        orders.where(F.col(customer_col).isNotNull() & day.isNotNull())
-        .groupBy(F.col(customer_col).cast("string").alias("__c"), day.alias("__d"))
-        .agg(F.sum(value_col).alias("__v"))
-    )
-    keys = rows.select("customer_id", "lookahead_start", "lookahead_stop")
-    cond = (
-        (keys["customer_id"] == daily["__c"])
-        & (daily["__d"] >= keys["lookahead_start"])
-        & (daily["__d"] <= keys["lookahead_stop"])
-    )
-    joined = keys.join(daily, cond)
-    return joined.groupBy("customer_id", "lookahead_start", "lookahead_stop").agg(F.sum("__v").alias("actual_value"))
+    totals = asof.totals_between(rows, orders.select("customer_id", "order_date", "Total"), retail.ORDER_SPEC, keep=keep)
+    actual = F.when(F.col("amounts") > 0, F.col("total").cast("double"))
+    return totals.select("customer_id", "lookahead_start", "lookahead_stop", *keep, "transactions", actual.alias("actual_value"))
 
 
 def realised_test_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Realised lookahead spend of every TEST row that bought anything."""
     test = split_rows(training_rows(spark, source_dir), "TEST")
-    return realised_values(test, retail.orders(spark, source_dir))
+    return realised_values(test, retail.orders(spark, source_dir)).where("transactions > 0").drop("transactions")
+
+
+def backtest_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every TEST row's stand-in prediction beside what the orders say its customer spent."""
+    return realised_values(test_predictions(spark, source_dir), retail.orders(spark, source_dir), ("predicted_value",))
 
 
 def backtest_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stand-in predictions joined to realised values on customer and lookahead dates; NULL actuals dropped."""
-    test = test_predictions(spark, source_dir)
-    actual = realised_values(test, retail.orders(spark, source_dir))
-    keys = ["customer_id", "lookahead_start", "lookahead_stop"]
-    pairs = test.select(*keys, "predicted_value").join(actual, keys)
-    return pairs.where(F.col("actual_value").isNotNull()).withColumn("error", F.col("predicted_value") - F.col("actual_value"))
+    """Back-test rows whose customer spent something, with the prediction's error."""
+    pairs = backtest_rows(spark, source_dir).where(F.col("actual_value").isNotNull()).drop("transactions")
+    return pairs.withColumn("error", F.col("predicted_value") - F.col("actual_value"))
+
+
+def backtest_all_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Back-test errors over all TEST rows; who bought nothing counts as 0, so the errors are unbiased."""
+    rows = backtest_rows(spark, source_dir).withColumn("actual_value", F.coalesce("actual_value", F.lit(0.0)))
+    silent = rows.agg(
+        F.count_if(F.col("transactions") == 0).alias("rows_without_orders"),
+        F.avg(F.col("predicted_value") - F.col("actual_value")).alias("mean_error"),
+    )
+    errors = metrics.regression_metrics(rows, "actual_value", "predicted_value")
+    return errors.crossJoin(silent).select("rows", "rows_without_orders", "mean_error", "mae", "mape", "rmse", "r2")
 
 
 def backtest_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,6 +67,14 @@ def stepped_rolling_training(spark: SparkSession, source_dir: str, step_days: in
     return replace_table(df, "stepped_rolling_training_table")
 
 
+def custom_aggregate_training(spark: SparkSession, source_dir: str, numeric_aggs: tuple[str, ...] = ("AVG", "COUNT", "STDDEV")) -> DataFrame:
+    """Rolling training rows with the named aggregates of each number; replaces ``custom_aggregate_training_table``."""
+    df = tables.rolling_training_table(
+        order_features(spark, source_dir), ORDER_SPEC, numeric_aggs=numeric_aggs, string_aggs=("n_distinct",)
+    )
+    return replace_table(df, "custom_aggregate_training_table")
+
+
 def first_purchase_training(spark: SparkSession, source_dir: str, exclude: tuple[str, ...] = ()) -> DataFrame:
     """One row per new customer at the first purchase day; March 2024 held out as TEST."""
     df = tables.first_purchase_training_table(order_features(spark, source_dir), ORDER_SPEC, exclude=exclude)
@@ -226,12 +234,14 @@ def retail_ltv_training(spark: SparkSession, source_dir: str) -> DataFrame:
     Writes the cleaned transaction table, stops on failed checks, and
     replaces ``retail_ltv_training_table``.
     """
-    from ltvforge.operators.checks import data_summary
+    from ltvforge.operators.checks import CheckSettings, data_summary
 
     cleaned = clean_orders(spark, source_dir)
-    replace_table(data_summary(spark, cleaned, "customer_id", "order_date", "value"), "retail_data_summary")
+    window = WindowSpec(lookback=180, lookahead=365)
+    settings = CheckSettings(lookback=window.lookback, lookahead=window.lookahead)
+    replace_table(data_summary(spark, cleaned, "customer_id", "order_date", "value", settings), "retail_data_summary")
     tx = cleaned.select("customer_id", "order_date", "value", *CLEAN_FEATURE_ORDER)
-    df = tables.rolling_training_table(tx, CLEAN_SPEC, WindowSpec(lookback=180, lookahead=365))
+    df = tables.rolling_training_table(tx, CLEAN_SPEC, window)
     return replace_table(df, "retail_ltv_training_table")
 
 

@@ -2,7 +2,7 @@
 
 Each builder takes a DataFrame of transactions and a :class:`TransactionSpec`
 naming its customer, date and value columns; feature columns are typed
-from the schema.  Results are lazy DataFrames; jobs decide where to write.
+from the schema.  ``numeric_aggs`` and ``string_aggs`` choose the aggregates by name.  Results are lazy DataFrames; jobs decide where to write.
 """
 
 from __future__ import annotations
@@ -85,6 +85,7 @@ def first_purchase_training_table(
     split: pit.SplitRule | None = pit.SplitRule(kind="calendar"),
     require_full_lookahead: bool = False,
     label_threshold: float = DEFAULT_LABEL_THRESHOLD,
+    **aggregates,
 ) -> DataFrame:
     """One row per new customer, anchored on the first purchase day.
 
@@ -93,39 +94,39 @@ def first_purchase_training_table(
     drops those anchors.  Default split: calendar hold-out.
     """
     p = prepare(df, spec, exclude)
-    recipe = _recipe(p.columns)
+    recipe = _recipe(p.columns, **aggregates)
     if p.lo is None:
         return _empty_like(p, window, True, split, recipe)
     cd = pit.customer_days(p.tx, recipe)
     anchors = first_purchase_anchors(cd, p.lo + window.lookback)
     if require_full_lookahead:
         anchors = anchors.where(F.col(pit.ANCHOR) <= p.hi - window.lookahead)
-    return pit.anchored_table(cd, anchors, recipe, window, True, split, label_threshold)
+    return pit.anchored_table(cd, anchors, recipe, window, True, split, label_threshold, p.tx)
 
 
 def first_purchase_scoring_table(
-    df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec(), exclude: tuple[str, ...] = ()
+    df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec(), exclude: tuple[str, ...] = (), **aggregates
 ) -> DataFrame:
     """The first-purchase rows without labels or split, for scoring new customers."""
     p = prepare(df, spec, exclude)
-    recipe = _recipe(p.columns)
+    recipe = _recipe(p.columns, **aggregates)
     if p.lo is None:
         return _empty_like(p, window, False, None, recipe)
     cd = pit.customer_days(p.tx, recipe)
     anchors = first_purchase_anchors(cd, p.lo + window.lookback)
-    return pit.anchored_table(cd, anchors, recipe, window, False, None)
+    return pit.anchored_table(cd, anchors, recipe, window, False, None, tx=p.tx)
 
 
 def current_scoring_table(
-    df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec(), exclude: tuple[str, ...] = ()
+    df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec(), exclude: tuple[str, ...] = (), **aggregates
 ) -> DataFrame:
     """Rows for every customer active in the last ``LB`` days, anchored on the data's last day."""
     p = prepare(df, spec, exclude)
-    recipe = _recipe(p.columns)
+    recipe = _recipe(p.columns, **aggregates)
     if p.hi is None:
         return _empty_like(p, window, False, None, recipe)
     cd = pit.customer_days(p.tx, recipe)
-    return pit.fixed_anchor_table(cd, recipe, window, p.hi)
+    return pit.fixed_anchor_table(cd, recipe, window, p.hi, p.tx)
 
 
 def trigger_anchors(triggers: DataFrame, customer_col: str, trigger_col: str, wait_days: int) -> DataFrame:
@@ -149,6 +150,7 @@ def trigger_training_table(
     exclude: tuple[str, ...] = (),
     split: pit.SplitRule | None = pit.SplitRule(),
     label_threshold: float = DEFAULT_LABEL_THRESHOLD,
+    **aggregates,
 ) -> DataFrame:
     """Rows anchored ``wait_days`` after each customer's trigger date (lead scoring).
 
@@ -156,14 +158,14 @@ def trigger_training_table(
     activity give no row.
     """
     p = prepare(df, spec, exclude)
-    recipe = _recipe(p.columns)
+    recipe = _recipe(p.columns, **aggregates)
     if p.lo is None:
         return _empty_like(p, window, True, split, recipe)
     lo, hi = p.lo + window.lookback, p.hi - window.lookahead
     anchors = trigger_anchors(triggers, trigger_customer_col, trigger_col, wait_days)
     anchors = anchors.where((F.col(pit.ANCHOR) >= lo) & (F.col(pit.ANCHOR) <= hi))
     cd = pit.customer_days(p.tx, recipe)
-    return pit.anchored_table(cd, anchors, recipe, window, True, split, label_threshold)
+    return pit.anchored_table(cd, anchors, recipe, window, True, split, label_threshold, p.tx)
 
 
 def trigger_scoring_table(
@@ -175,16 +177,17 @@ def trigger_scoring_table(
     wait_days: int = 0,
     window: WindowSpec = WindowSpec(),
     exclude: tuple[str, ...] = (),
+    **aggregates,
 ) -> DataFrame:
     """Scoring rows for customers whose trigger + wait falls exactly on the data's last day."""
     p = prepare(df, spec, exclude)
-    recipe = _recipe(p.columns)
+    recipe = _recipe(p.columns, **aggregates)
     if p.hi is None:
         return _empty_like(p, window, False, None, recipe)
     anchors = trigger_anchors(triggers, trigger_customer_col, trigger_col, wait_days)
     anchors = anchors.where(F.col(pit.ANCHOR) == p.hi)
     cd = pit.customer_days(p.tx, recipe)
-    return pit.anchored_table(cd, anchors, recipe, window, False, None)
+    return pit.anchored_table(cd, anchors, recipe, window, False, None, tx=p.tx)
 
 
 def date_spine(df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec()) -> DataFrame:

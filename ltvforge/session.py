@@ -42,3 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or os.path.join(workspace(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it wants it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place

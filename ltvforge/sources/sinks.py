@@ -1,50 +1,140 @@
-"""Writers for tables the jobs produce, inside the session's workspace folder.
+"""Tables that jobs write, kept as versions in the session's workspace.
 
-Each writer returns the table read back from storage, so callers continue
-from the materialised data instead of recomputing the plan.  A frame
-returned by :func:`replace_table` reads the table as written; once the same
-table is replaced again, read it anew.
+Every write puts its rows in a folder of their own and then adds a version: a small
+file that lists the folders the table consists of.  Reading takes the newest version.
+A frame therefore keeps reading the table as it was, whatever is written later, and
+writers that overlap don't disturb each other: a version's number can be taken only
+once, and who comes second builds on the first one's version.  Nothing is ever
+removed; a storage rule on old folders can do that once no job reads them.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ltvforge.session import file_system, table_path
+
+PART = "__part"
+
+
+class TableNotFoundError(FileNotFoundError):
+    """The table was never written, or it was dropped."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """State of a table: its columns and its folders, some under the partition they hold."""
+
+    number: int
+    schema: str | None
+    parts: tuple[tuple[str, str], ...]
+
+
+def _newest(spark: SparkSession, name: str) -> Version | None:
+    files, folder = file_system(spark, f"{table_path(spark, name)}/versions")
+    numbers = sorted((s.getPath().getName() for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
+    for number in numbers:
+        stream = files.open(file_system(spark, f"{table_path(spark, name)}/versions/{number}")[1])
+        try:
+            lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+        finally:
+            stream.close()
+        if lines[-1] == "end":  # else it is still being written
+            return Version(int(number), *json.loads(lines[0]))
+    return None
+
+
+def _commit(spark: SparkSession, name: str, change: Callable[[Version | None], tuple[str | None, list]]) -> None:
+    """Add the version that ``change`` makes of the newest one, again if another writer was faster."""
+    while True:
+        before = _newest(spark, name)
+        text = json.dumps(change(before)) + "\nend"
+        files, path = file_system(spark, f"{table_path(spark, name)}/versions/{(before.number if before else 0) + 1:012d}")
+        try:
+            stream = files.create(path, False)
+        except Py4JJavaError:
+            if not files.exists(path):
+                raise
+            time.sleep(0.05)  # another writer is about to finish this version
+            continue
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        return
+
 
-from ltvforge.session import table_path
+def written_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table as it is now; raises :class:`TableNotFoundError` if there is none."""
+    version = _newest(spark, name)
+    if version is None or version.schema is None:
+        raise TableNotFoundError(f"no table named {name!r}")
+    schema = T.StructType.fromJson(json.loads(version.schema))
+    return _read(spark, schema, [folder for _, folder in version.parts])
+
+
+def _read(spark: SparkSession, schema: T.StructType, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    # Partition columns come last in storage; the table keeps its own order.
+    return spark.read.schema(schema).parquet(*folders).select(*(F.col(f"`{name}`") for name in schema.names))
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    version = _newest(spark, name)
+    return version is not None and version.schema is not None
+
+
+def _folder(spark: SparkSession, name: str) -> str:
+    return f"{table_path(spark, name)}/data/{uuid.uuid4().hex}"
 
 
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing any previous content."""
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` as table ``name`` instead of any earlier content."""
+    spark, folder = df.sparkSession, _folder(df.sparkSession, name)
+    df.write.partitionBy(*partition_by or []).parquet(folder)
+    _commit(spark, name, lambda _: (df.schema.json(), [("", folder)]))
+    return _read(spark, df.schema, [folder])
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to table ``name``, creating it when missing; earlier rows stay."""
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    df.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    """Add ``df`` to table ``name``, creating it when missing; earlier rows stay."""
+    spark, folder = df.sparkSession, _folder(df.sparkSession, name)
+    df.write.parquet(folder)
+
+    def added(before: Version | None) -> tuple[str, list]:
+        if before is None or before.schema is None:
+            return df.schema.json(), [("", folder)]
+        return before.schema, [*before.parts, ("", folder)]
+
+    _commit(spark, name, added)
+    return written_table(spark, name)
 
 
 def replace_partition(df: DataFrame, name: str, partition_col: str) -> DataFrame:
     """Replace only the partitions of ``partition_col`` present in ``df``; others stay."""
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
-
-
-def read_written(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table a job wrote earlier."""
-    return spark.read.parquet(table_path(spark, name))
+    spark, folder = df.sparkSession, _folder(df.sparkSession, name)
+    df.withColumn(PART, F.col(partition_col)).write.partitionBy(PART).parquet(folder)
+    files, path = file_system(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    written = {n: f"{folder}/{n}" for n in names if n.startswith(PART)}
+
+    def replaced(before: Version | None) -> tuple[str, list]:
+        kept = [p for p in before.parts if p[0] not in written] if before else []
+        return df.schema.json(), [*kept, *written.items()]
+
+    _commit(spark, name, replaced)
+    return written_table(spark, name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Make the table missing from now on; dropping a missing one is no error."""
+    if table_exists(spark, name):
+        _commit(spark, name, lambda _: (None, []))

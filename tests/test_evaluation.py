@@ -53,6 +53,7 @@ CASES = [
     ("bin_calibration", evaluation.bin_calibration),
     ("realised_test_values", evaluation.realised_test_values),
     ("backtest_regression_metrics", evaluation.backtest_metrics),
+    ("backtest_all_customers", evaluation.backtest_all_customers),
     ("residual_histogram", evaluation.residual_histogram),
     ("predicted_vs_actual_pairs", evaluation.predicted_vs_actual),
     ("inspection_sample", evaluation.inspection_sample),
