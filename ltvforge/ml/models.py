@@ -89,7 +89,7 @@ def make_estimator(spec: ModelSpec):
             maxDepth=min(int(p["max_depth"]), 30),
             minInstancesPerNode=leaf,
             featureSubsetStrategy=p["max_features"],
-            maxMemoryInMB=1024,
+            maxMemoryInMB=128,
             cacheNodeIds=True,
             **common,
         )

@@ -88,7 +88,8 @@ def mutual_info_scores(
     if not discrete_target:
         ins.append("__y")
         outs.append("__yb")
-    distinct = data.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in ins]).first()
+    # Sketches of the default precision stay small and are as good as exact for so few values.
+    distinct = data.agg(*[F.approx_count_distinct(c).alias(c) for c in ins]).first()
     few = [(i, o) for i, o in zip(ins, outs) if distinct[i] <= bins]
     many = [(i, o) for i, o in zip(ins, outs) if distinct[i] > bins]
     binned = data.withColumns({o: F.col(i) for i, o in few})

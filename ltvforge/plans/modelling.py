@@ -7,8 +7,11 @@ models travel together as one MLlib ``PipelineModel`` bundle.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -16,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvforge.functions import round_half_even
-from ltvforge.ml import models, preprocessing, selection
+from ltvforge.ml import models, penalised, preprocessing, search, selection
 from ltvforge.ml.bundle import load_bundle, save_bundle
 from ltvforge.operators import metrics
 from ltvforge.plans import evaluation, retail
 from ltvforge.session import workspace
-from ltvforge.sources import append_table, replace_partition, replace_table
+from ltvforge.sources import append_table, replace_partition, replace_table, written_table
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +142,27 @@ def logistic_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _coefficients(spark, RFM_FEATURES, model.intercept, model.coefficients.toArray())
 
 
+PENALTIES = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
+
+
+def penalised_logistic_regression(
+    spark: SparkSession, source_dir: str, penalties: Mapping[str, float] = PENALTIES, c: float = 1.0
+) -> DataFrame:
+    """Buy-again coefficients on all features under each penalty, given by name and elastic-net mix (TRAIN)."""
+    train = _train(evaluation.training_rows(spark, source_dir))
+    design = preprocessing.fit_design(train, NUMERIC_FEATURES, TEXT_FEATURES, standardise=True)
+    rows = design.pipeline_model().transform(train).select("features", "future_value_classification").persist()
+    out, start = [], None
+    try:
+        for penalty, mix in penalties.items():
+            fit = penalised.fit_penalised(rows, "features", "future_value_classification", mix, c, start)
+            start = np.r_[fit.intercept, fit.coefficients]
+            out += [(penalty, t, float(w), fit.objective) for t, w in zip(["intercept", *design.names], start, strict=True)]
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(out, "penalty string, term string, coefficient double, objective double")
+
+
 # ---------------------------------------------------------------- tree models
 
 
@@ -242,44 +266,65 @@ def feature_importance_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_importance(bundle, design.names)
 
 
-def _two_step(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _two_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    """TEST rows with both steps' predictions and the labels."""
     rows = evaluation.training_rows(spark, source_dir)
     train, test = _train(rows), evaluation.split_rows(rows, "TEST")
     classifier, _ = tree_bundle(train, "random_forest", models.CLASSIFICATION)
     regressor, _ = tree_bundle(train.where("future_value_classification = 1"), "random_forest", models.REGRESSION)
-    probs = _classifier_scores(classifier, test)
-    values = _regression_predictions(regressor, test).withColumnRenamed("prediction", "conditional_value")
-    out = probs.join(values, list(KEYS)).select(
-        *KEYS, "probability", "conditional_value", (F.col("probability") * F.col("conditional_value")).alias("expected_value")
-    )
-    labelled = test.select(*KEYS, "future_value", "future_value_classification")
-    step1 = metrics.binary_metrics(probs.join(labelled, list(KEYS)), "future_value_classification", "prediction")
-    step2 = metrics.regression_metrics(
-        values.join(labelled.where("future_value_classification = 1"), list(KEYS)), "future_value", "conditional_value"
-    )
-    report = step1.withColumn("step", F.lit("classifier")).unionByName(
-        step2.withColumn("step", F.lit("regressor")), allowMissingColumns=True
+    chance = vector_to_array("probability")[1]
+    labels = ("future_value", "future_value_classification")
+    # One pass: the second model scores what the first one returns.
+    first = classifier.transform(test).select(*test.columns, chance.alias("__chance"))
+    return regressor.transform(first).select(
+        *KEYS, F.col("__chance").alias("probability"), F.col("prediction").cast("double").alias("conditional_value"),
+        (F.col("__chance") * F.col("prediction")).alias("expected_value"), *labels,
     )
-    cols = ["step", "rows", "accuracy", "precision", "recall", "f1", "mae", "mape", "rmse", "r2"]
-    return out, report.select(*cols)
+
+
+TWO_STEP_COLUMNS = (*KEYS, "probability", "conditional_value", "expected_value")
+
+
+def step_metrics(scored: DataFrame) -> DataFrame:
+    """Each step of a scored two-step model on its own, a row for each metric.
+
+    The classifier is measured on all rows, the regressor on those whose customer bought again.
+    """
+    bought = F.col("future_value_classification")
+    guessed = scored.withColumn("guess", (F.col("probability") > 0.5).cast("int"))
+    steps = {
+        "classification": (metrics.binary_metrics(guessed, "future_value_classification", "guess"), ["accuracy", "precision", "recall", "f1"]),
+        "regression": (metrics.regression_metrics(scored.where(bought == 1), "future_value", "conditional_value"), ["mae", "mape", "rmse", "r2"]),
+    }
+    long = [
+        wide.select(F.lit(step).alias("step"), "rows", *names).unpivot(["step", "rows"], names, "metric", "value")
+        for step, (wide, names) in steps.items()
+    ]
+    return long[0].unionByName(long[1]).select("step", "metric", "rows", "value")
 
 
 def two_step_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier for buying again times a regressor fitted on positive TRAIN rows.
 
-    Also writes the separate metrics of each step to ``two_step_metrics``.
+    Also writes the metrics of each step to ``two_step_metrics``.
     """
-    out, report = _two_step(spark, source_dir)
-    replace_table(report, "two_step_metrics")
-    return out
+    scored = replace_table(_two_step(spark, source_dir), "two_step_predictions")
+    replace_table(step_metrics(scored), "two_step_metrics")
+    return scored.select(*TWO_STEP_COLUMNS)
+
+
+def two_step_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Will the customer buy again, and how much if so: the metrics of each step of the two-step model."""
+    two_step_model(spark, source_dir)
+    return written_table(spark, "two_step_metrics")
 
 
 def two_step_step_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each step of the two-step model evaluated on its own: binary metrics of the
-    classifier on all TEST rows, regression metrics of the regressor on TEST rows
-    whose customer bought again."""
-    _, report = _two_step(spark, source_dir)
-    return report
+    """The steps' metrics side by side: one row for the classifier, one for the regressor."""
+    names = ["accuracy", "precision", "recall", "f1", "mae", "mape", "rmse", "r2"]
+    wide = two_step_metrics(spark, source_dir).groupBy("step", "rows").pivot("metric", names).agg(F.first("value"))
+    step = F.when(F.col("step") == "classification", "classifier").otherwise("regressor")
+    return wide.select(step.alias("step"), "rows", *names)
 
 
 # ---------------------------------------------------------------- bundles and scoring
@@ -303,6 +348,18 @@ def model_bundle_roundtrip(spark: SparkSession, source_dir: str, name: str = REG
     return _regression_predictions(loaded, test)
 
 
+def saved_model_evaluation(spark: SparkSession, source_dir: str, model_id: str = REGRESSION_BUNDLE, number_bins: int = 10) -> DataFrame:
+    """Evaluate a saved bundle on TEST as it is and append its row to the evaluation log.
+
+    An unknown ``model_id`` is an error and logs nothing.
+    """
+    started = dt.datetime.now()
+    bundle = load_bundle(spark, models_folder(spark), model_id)
+    test = evaluation.split_rows(evaluation.training_rows(spark, source_dir), "TEST")
+    scored = bundle.transform(test).withColumn("predicted_value", F.col("prediction").cast("double"))
+    return evaluation.log_evaluation(evaluation.evaluation_row(scored, model_id, number_bins=number_bins, started=started))
+
+
 def score_batch(bundle: PipelineModel, rows: DataFrame) -> DataFrame:
     """Keys and ``future_value_predicted`` with negative predictions clamped to 0."""
     scored = bundle.transform(rows)
@@ -369,30 +426,23 @@ def roc_auc(scored: DataFrame, label: str, prob: str) -> float:
 SEARCH_BUNDLE = "search_winner"
 
 
-def _search(spark: SparkSession, rows: DataFrame, target: str, n_trials: int, timeout_seconds: float, numeric, text):
-    from ltvforge.ml.search import search
-
+def _search(rows: DataFrame, target: str, n_trials: int, numeric, text, objective: str | None = None) -> search.SearchResult:
     task = models.CLASSIFICATION if target == "future_value_classification" else models.REGRESSION
-    train, validate = _train(rows), evaluation.split_rows(rows, "VALIDATE")
+    train, validate = spread(_train(rows)), spread(evaluation.split_rows(rows, "VALIDATE"))
     design = preprocessing.fit_design(train, numeric, text, standardise=True)
     ranked = selection.mutual_info_scores(
         train, design.names, target, k=None, discrete_target=(task == models.CLASSIFICATION), exprs=slot_expressions(design)
     )
     ranked_names = [r["feature"] for r in ranked.orderBy("rank").collect()]
-    return search(spark, train, validate, design, ranked_names, task, target, n_trials, timeout_seconds), task
+    return search.search(train, validate, design, ranked_names, task, target, n_trials, objective)
 
 
 def model_search(
-    spark: SparkSession,
-    source_dir: str,
-    target: str = "future_value",
-    n_trials: int = 50,
-    timeout_seconds: float = 3600,
-    bundle_name: str = SEARCH_BUNDLE,
+    spark: SparkSession, source_dir: str, target: str = "future_value", n_trials: int = 50, bundle_name: str = SEARCH_BUNDLE
 ) -> DataFrame:
     """Seeded search scored on VALIDATE; writes ``model_trials`` and saves the winner's bundle."""
     rows = evaluation.training_rows(spark, source_dir)
-    result, _ = _search(spark, rows, target, n_trials, timeout_seconds, NUMERIC_FEATURES, TEXT_FEATURES)
+    result = _search(rows, target, n_trials, NUMERIC_FEATURES, TEXT_FEATURES)
     save_bundle(result.bundle, models_folder(spark), bundle_name)
     log.info("search winner: trial %d with features %s", result.best_trial, result.selected)
     return replace_table(result.trials, "model_trials")
@@ -425,63 +475,40 @@ def automatic_training(
     source_dir: str,
     target: str = "future_value",
     objective: str | None = None,
-    budget_milli_node_hours: int = 1000,
-    max_trials: int = 50,
+    n_trials: int = 20,
     bundle_name: str = "automatic_model",
 ) -> DataFrame:
-    """Train on every feature column within a compute budget, honouring the predefined split.
+    """Train on every feature column, honouring the predefined split, for the given objective.
 
-    The budget (milli node hours; 1000 is one hour) bounds the search time.
-    The winner is saved as a bundle, its feature importances are written to
-    ``automatic_model_importance``, and one row reports the objective on
-    VALIDATE and TEST.
+    The best of ``n_trials`` by the objective on VALIDATE is saved as a bundle, its feature
+    importances are written to ``automatic_model_importance``, and one row reports the
+    objective on VALIDATE and TEST.
     """
-    task = models.CLASSIFICATION if target == "future_value_classification" else models.REGRESSION
-    objective = objective or ("minimize-rmse" if task == models.REGRESSION else "maximize-au-roc")
-    allowed = REGRESSION_OBJECTIVES if task == models.REGRESSION else CLASSIFICATION_OBJECTIVES
+    regression = target != "future_value_classification"
+    allowed = REGRESSION_OBJECTIVES if regression else CLASSIFICATION_OBJECTIVES
+    objective = objective or allowed[0]
     if objective not in allowed:
-        raise ValueError(f"objective {objective!r} does not fit a {task} target; use one of {allowed}")
+        raise ValueError(f"objective {objective!r} does not fit target {target}; use one of {allowed}")
     rows = evaluation.training_rows(spark, source_dir)
-    numeric, text = feature_columns(rows, target)
-    seconds = budget_milli_node_hours * 3.6
-    result, _ = _search(spark, rows, target, max_trials, seconds, numeric, text)
+    result = _search(rows, target, n_trials, *feature_columns(rows, target), objective)
     save_bundle(result.bundle, models_folder(spark), bundle_name)
-    importances = feature_importance(result.bundle, result.selected)
-    replace_table(importances, "automatic_model_importance")
-
-    def objective_value(split: str) -> float | None:
-        scored = result.bundle.transform(evaluation.split_rows(rows, split))
-        if task == models.REGRESSION:
-            m = metrics.regression_objectives(scored, target, "prediction").first()
-            return {"minimize-rmse": m["rmse"], "minimize-mae": m["mae"], "minimize-rmsle": m["rmsle"]}[objective]
-        scored = scored.withColumn("__q", vector_to_array("probability")[1])
-        m = metrics.classification_objectives(scored, target, "__q").first()
-        return {"maximize-au-roc": m["auc_roc"], "maximize-au-prc": m["auc_pr"], "minimize-log-loss": m["log_loss"]}[objective]
-
-    n_trials = result.trials.count()
-    row = (bundle_name, target, objective, n_trials, objective_value("VALIDATE"), objective_value("TEST"))
+    replace_table(feature_importance(result.bundle, result.selected), "automatic_model_importance")
+    reached = [
+        search.objective_value(result.bundle.transform(evaluation.split_rows(rows, split)).withColumn("label", F.col(target).cast("double")), objective)
+        for split in ("VALIDATE", "TEST")
+    ]
     return spark.createDataFrame(
-        [row], "model_id string, target string, objective string, trials bigint, validation_objective double, test_objective double"
+        [(bundle_name, target, objective, n_trials, *reached)],
+        "model_id string, target string, objective string, trials bigint, validation_objective double, test_objective double",
     )
 
 
-def end_to_end_training_run(
-    spark: SparkSession,
-    source_dir: str,
-    n_trials: int = 50,
-    timeout_seconds: float = 3600,
-    bundle_name: str = SEARCH_BUNDLE,
-) -> DataFrame:
+def end_to_end_training_run(spark: SparkSession, source_dir: str, n_trials: int = 50, bundle_name: str = SEARCH_BUNDLE) -> DataFrame:
     """Checks, training table, search, saved winner and one appended evaluation row.
 
     A failed check raises before any model or log row is written.
     """
     retail.data_checks(spark, source_dir)
-    written = retail.rolling_training(spark, source_dir)
-    result, _ = _search(spark, written, "future_value", n_trials, timeout_seconds, NUMERIC_FEATURES, TEXT_FEATURES)
-    replace_table(result.trials, "model_trials")
-    save_bundle(result.bundle, models_folder(spark), bundle_name)
-    test = evaluation.split_rows(written, "TEST")
-    scored = result.bundle.transform(test).withColumn("predicted_value", F.col("prediction").cast("double"))
-    row = evaluation.evaluation_row(scored, bundle_name)
-    return evaluation.log_evaluation(row)
+    retail.rolling_training(spark, source_dir)
+    model_search(spark, source_dir, n_trials=n_trials, bundle_name=bundle_name)
+    return saved_model_evaluation(spark, source_dir, bundle_name)

@@ -113,7 +113,7 @@ def test_selector_must_be_fitted(spark):
 
 
 def test_search_records_trials_and_one_winner(spark):
-    trials = modelling.model_search(spark, data_dir(FOLDER), n_trials=3, timeout_seconds=600).collect()
+    trials = modelling.model_search(spark, data_dir(FOLDER), n_trials=3).collect()
     numbers = sorted(r["trial_number"] for r in trials)
     assert numbers == list(range(len(numbers))) and len(numbers) >= 1
     best = [r for r in trials if r["is_best"]]
@@ -124,6 +124,39 @@ def test_search_records_trials_and_one_winner(spark):
     assert type(bundle.stages[-2]).__name__ == "VectorSlicer"
 
 
+def test_the_objective_ranks_automatic_training(spark):
+    folder = data_dir(FOLDER)
+    runs = [modelling.automatic_training(spark, folder, "future_value_classification", "maximize-au-roc", 2).first() for _ in range(2)]
+    assert runs[0] == runs[1] and 0.5 < runs[0].validation_objective <= 1
+    with pytest.raises(ValueError, match="does not fit"):
+        modelling.automatic_training(spark, folder, "future_value", "maximize-au-roc")
+
+
+def test_steps_are_measured_on_their_own_rows(spark):
+    folder = data_dir(FOLDER)
+    scored = modelling.two_step_model(spark, folder).toPandas()
+    test = evaluation.split_rows(evaluation.training_rows(spark, folder), "TEST").toPandas()
+    both = scored.merge(test, on=list(modelling.KEYS))
+    found = {(r.step, r.metric): (r.rows, r.value) for r in modelling.written_table(spark, "two_step_metrics").collect()}
+    assert len(found) == 8
+    right = ((both.probability > 0.5) == (both.future_value_classification == 1)).mean()
+    assert found["classification", "accuracy"] == (len(test), pytest.approx(right))
+    bought = both[both.future_value_classification == 1]
+    error = (bought.conditional_value - bought.future_value).abs().mean()
+    assert found["regression", "mae"] == (len(bought), pytest.approx(error))
+
+
+def test_saved_models_are_evaluated_by_name(spark):
+    folder = data_dir(FOLDER)
+    modelling.fit_and_save_regression_bundle(spark, folder)
+    row = modelling.saved_model_evaluation(spark, folder).first()
+    assert row.model_id == "random_forest_regression" and row.spearman_correlation is not None
+    logged = modelling.written_table(spark, "evaluation_log").count()
+    with pytest.raises(BundleNotFoundError):
+        modelling.saved_model_evaluation(spark, folder, "never_saved")
+    assert modelling.written_table(spark, "evaluation_log").count() == logged
+
+
 def test_scoring_clamps_and_rounds(spark):
     folder = data_dir(FOLDER)
     modelling.fit_and_save_regression_bundle(spark, folder)
