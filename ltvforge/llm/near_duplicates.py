@@ -258,7 +258,7 @@ def near_duplicate_classes(
     )
     texts = texts.checkpoint()
     banded = texts.select("id", "draws", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    groups = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
 
     pair = T.StructType([T.StructField("a", id_field.dataType), T.StructField("b", id_field.dataType)])
 
@@ -271,8 +271,13 @@ def near_duplicate_classes(
         sets = sets.select("id", "shingles", F.explode("blocks").alias("block"))
         return pairs.groupBy("part").cogroup(sets.groupBy("block")).applyInArrow(_verify(rarity, least), pair).checkpoint()
 
-    # The first hub of a group is its smallest id, so groups of the same texts have the same hub.
-    waiting = banded.join(groups.hint("merge"), "band").select(
+    # The first hub of a group is the text whose bands are the most common ones.  Among edited
+    # copies that is the original or close to it, so one comparison links nearly all of them.
+    shared = banded.join(groups.hint("merge"), "band").checkpoint()
+    common = shared.groupBy("id").agg((-F.sum("n")).alias("rare"))
+    ranked = shared.select("band", "id").join(common.hint("merge"), "id")
+    first = ranked.groupBy("band").agg(F.min(F.struct("rare", "id")).alias("first")).select("band", F.col("first.id").alias("first"))
+    waiting = shared.join(first.hint("merge"), "band").select(
         "band", "id", "n", "draws", F.col("id").alias("label"), ((F.col("n") <= SMALL_GROUP) | (F.col("id") == F.col("first"))).alias("hub")
     ).checkpoint()
     labels, hubs = None, 1

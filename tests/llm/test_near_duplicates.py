@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from ltvforge.llm import near_duplicates
 from ltvforge.llm.near_duplicates import keep_one_of_each, near_duplicate_classes, sketch
 from tests.llm.rows import documents, words
 
@@ -75,6 +76,34 @@ def test_links_edited_copies_that_are_a_third_of_all_texts(spark):
     assert got == classes(texts) == [0] * 100 + list(range(100, 300))
 
 
+def test_edited_copies_meet_their_original_first(spark, monkeypatch):
+    rng = random.Random(6)
+    original = [rng.choice("abcdefghijklmnop") + str(rng.randrange(90)) for _ in range(300)]
+    texts = []
+    for i in range(249):
+        copy = list(original)
+        for k in range(4):
+            copy[rng.randrange(300)] = f"edit{i}x{k}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))  # the smallest ids are edited copies
+    compared, likely = spark.sparkContext.accumulator(0), near_duplicates._likely
+
+    def counted(least):
+        inner = likely(least)
+
+        def count(batches):
+            for batch in inner(batches):
+                compared.add(batch.num_rows)
+                yield batch
+
+        return count
+
+    monkeypatch.setattr(near_duplicates, "_likely", counted)
+    got = {r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == {0}
+    assert compared.value < 24 * len(texts)
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     rarity = np.full(1 << 16, 1.5)
