@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ltvforge.llm.words import gram_hashes, sliding_max, sliding_min, text_blocks, word_hashes
+from ltvforge.llm.words import gram_hashes, mix, sliding_max, sliding_min, text_blocks, word_hashes
 
 #: Benchmark text is sent to the tasks in parts of at most about this size.
 PART_BYTES = 16 << 20
@@ -59,21 +59,39 @@ class PassageIndex:
         self.window = window
         self.names = [str(name) if name is not None else None for items in by_length.values() for name, _ in items]
         self.lengths = []
-        before = 0
+        before = passages = 0
+        listed: list[np.ndarray] = []
         for length, items in by_length.items():
             first = np.cumsum([0, *(len(own) for _, own in items)])
             words, starts = _padded(np.concatenate([own for _, own in items]), first, window, 1)
             hashes, at, size = fingerprints(words, length)
-            order = np.argsort(hashes, kind="stable")
             owner = np.searchsorted(starts, at, side="right") - 1 + before
-            self.lengths.append((length, size, words, hashes[order], at[order], owner[order]))
+            # Places whose words agree as far as a hit can reach are one place with several items.
+            reach = length - size
+            around = gram_hashes(np.pad(words, reach, constant_values=1), size + 2 * reach)[at]
+            _, chosen, same = np.unique(mix(hashes * np.uint64(31) + around), return_index=True, return_inverse=True)
+            order = np.argsort(hashes[chosen], kind="stable")
+            number = np.empty(len(order), np.int64)
+            number[order] = np.arange(len(order)) + passages
+            listed.append(np.unique(np.stack([number[same], owner], axis=1), axis=0))
+            self.lengths.append((length, size, words, hashes[chosen][order], at[chosen][order], passages))
             before += len(items)
+            passages += len(order)
+        pairs = np.concatenate([np.zeros((0, 2), np.int64), *listed])
+        self.items, self.first = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(passages + 1))
+
+    def items_of(self, doc: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """Distinct (document, item) of documents and the passages found in them."""
+        found = np.unique(np.stack([doc, passage], axis=1), axis=0)
+        count = np.diff(self.first)[found[:, 1]]
+        at = np.repeat(self.first[found[:, 1]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.unique(np.stack([np.repeat(found[:, 0], count), self.items[at]], axis=1), axis=0)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which words lie in a passage, and (place, item) of each confirmed hit."""
+        """Which words lie in a passage, and (place, passage) of each confirmed hit."""
         edge = np.zeros(len(words) + 1, np.int64)
-        places, items = [], []
-        for length, size, own, hashes, at, owner in self.lengths:
+        places, passages = [], []
+        for length, size, own, hashes, at, before in self.lengths:
             grams, place, _ = fingerprints(words, length)
             low, high = np.searchsorted(hashes, grams), np.searchsorted(hashes, grams, side="right")
             found = high > low
@@ -92,9 +110,9 @@ class PassageIndex:
             np.add.at(edge, p - left, 1)
             np.add.at(edge, p + size + right, -1)
             places.append(p)
-            items.append(owner[posting][whole])
+            passages.append(posting[whole] + before)
         none = np.zeros(0, np.int64)
-        return np.cumsum(edge[:-1]) > 0, np.concatenate([none, *places]), np.concatenate([none, *items])
+        return np.cumsum(edge[:-1]) > 0, np.concatenate([none, *places]), np.concatenate([none, *passages])
 
 
 def _scan(shared: Broadcast):
@@ -104,7 +122,7 @@ def _scan(shared: Broadcast):
             for row, end, data, offsets in text_blocks(batch):
                 hashes, first = word_hashes(data, offsets)
                 words, starts = _padded(hashes, first, index.window, 0)
-                inside, place, item = index.find(words)
+                inside, place, passage = index.find(words)
                 step = np.diff(np.concatenate([[0], inside.astype(np.int8), [0]]))
                 begin, stop = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
                 run_doc = np.searchsorted(starts, begin, side="right") - 1
@@ -112,7 +130,7 @@ def _scan(shared: Broadcast):
                     [pa.array(begin - starts[run_doc]), pa.array(stop - starts[run_doc])], ["start", "end"]
                 )
                 doc = np.searchsorted(starts, place, side="right") - 1
-                pairs = np.unique(np.stack([doc, item], axis=1), axis=0) if len(doc) else np.zeros((0, 2), np.int64)
+                pairs = index.items_of(doc, passage)
                 ends = np.arange(end - row + 1)
                 yield pa.RecordBatch.from_arrays(
                     [

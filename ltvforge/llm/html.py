@@ -18,7 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+OTHER = r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|"
+TOKEN = re.compile(OTHER + r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|[^<]+|<", re.S)
+#: Read from the first tag on whose quotes don't end: a tag then ends at the next ">".
+UNQUOTED = re.compile(OTHER + r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*+)>|[^<]+|<", re.S)
+#: Elements whose end tag may be left out, with the parts of a page that hold them: the next of their kind ends them.
+IMPLIED = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "td": ({"td", "th"}, {"table", "tr"}),
+    "th": ({"td", "th"}, {"table", "tr"}),
+}
+#: Elements before which an open paragraph ends.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li dt dd main menu nav ol p pre "
+    "section table ul".split()
+)
 #: Elements whose content is not markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp", "noembed", "noframes"}
 #: Elements that never belong to an article's text.
@@ -65,17 +83,44 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
     open_: list[tuple[str, int, bool, int]] = []
     found: list[tuple[str, str, bool, int]] = []
     articles: list[tuple[int, int]] = []
+    forms: list[tuple[int, int]] = []
+    opened: Counter = Counter()
     part = marked = length = at = 0
+    token, last = TOKEN, html.rfind(">")
 
     def close() -> str:
         nonlocal part, marked
+        inside = part
         name, part, own, before = open_.pop()
+        opened[name] -= 1
         marked -= name in MARKED
         if own:
             articles.append((length - before, part))
+        elif name == "form":
+            forms.append((length - before, inside))
         return name
 
-    while match := TOKEN.match(html, at):
+    def close_through(names: set[str], within: set[str]) -> None:
+        """End the innermost element of these names, unless one that holds such elements was opened since."""
+        if any(opened[n] for n in names):
+            for depth in range(len(open_) - 1, -1, -1):
+                if open_[depth][0] in within:
+                    return
+                if open_[depth][0] in names:
+                    while len(open_) > depth:
+                        close()
+                    return
+
+    while at < len(html):
+        if at > last:  # no tag can end any more
+            rest = html[at:].partition("<!--")[0]
+            found.append(("text", rest, marked > 0, part))
+            length += len(rest.strip())
+            break
+        match = token.match(html, at)
+        if match[0] == "<" and token is TOKEN and (html[at + 1 : at + 2].isalpha() or html[at + 1 : at + 2] == "/"):
+            token = UNQUOTED
+            match = token.match(html, at)
         at = match.end()
         name = (match[2] or "").lower()
         if not name:
@@ -85,16 +130,22 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
             continue
         outer = part
         if match[1]:
-            if any(name == o[0] for o in open_):
+            if opened[name]:
                 while close() != name:
                     pass
         elif name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        elif name not in VOID and not match[3].endswith("/"):
+        if not match[1] and name in ENDS_PARAGRAPH:
+            close_through({"p"}, {"button", "td", "th", "object", "table"})
+        if not match[1] and name in IMPLIED:
+            close_through(*IMPLIED[name])
+        outer = max(part, outer) if match[1] else part
+        if not match[1] and name not in VOID and not match[3].endswith("/"):
             beside = name in LEFT_OUT or (name not in ("html", "body") and names_beside(match[3]))
             open_.append((name, part, name in MARKED and not beside, length))
+            opened[name] += 1
             marked += name in MARKED
             if beside and name not in MARKED:
                 around.append(part)
@@ -102,6 +153,8 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
         found.append(("tag", name, marked > 0, max(outer, part)))
     while open_:
         close()
+    # Some pages stand in a form as a whole.
+    articles = articles or [form for form in forms if 2 * form[0] >= length]
     kept, longest = {0}, max(articles, default=(0, 0))[0]
     for size, inside in articles:
         while 2 * size >= longest > 0 and inside not in kept:
@@ -121,7 +174,14 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
     parts: list[str] = []
-    for kind, value, _ in read_page(html):
+    article = [0, 0]  # the stretch of marked content that was read last
+    articles: list[list[int]] = []
+    for kind, value, marked in read_page(html):
+        if marked:
+            if article[1] != len(parts) or not articles:
+                article = [len(parts), 0]
+                articles.append(article)
+            article[1] = len(parts) + 1
         if total <= 0:
             total, start = 0.0, len(parts)
         if kind == "text":
@@ -132,7 +192,12 @@ def main_text(html: str, costs: dict[str, float]) -> str:
             total -= costs.get(value, TAG_COST)
         if total > best:
             best, best_range = total, (start, len(parts))
-    return " ".join(unescape("".join(parts[slice(*best_range)])).split())
+    # The run decides which article it is; the article is then taken as a whole.
+    start, end = best_range
+    for a, b in articles:
+        if a < end and start < b:
+            start, end = min(a, start), max(b, end)
+    return " ".join(unescape("".join(parts[start:end])).split())
 
 
 def tag_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,8 +13,12 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ltvforge.session import checkpoint_dir
+
 #: How byte-level BPE rank files split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space this long are counted apart, as the tokenizer's pattern can't read very long ones.
+LONG_SPACE = re.compile("([\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,})")
 #: Lengths are summed in ranges of this width first, then over the ranges.
 RANGE = 4096
 
@@ -24,6 +29,24 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text, however long its runs of white space are.
+
+    A run is one piece up to its last character, which belongs to what follows.
+    """
+    if len(text) < 10_000:
+        return len(encoding.encode_ordinary(text))
+    total, held = 0, ""
+    parts = LONG_SPACE.split(text)
+    for i in range(0, len(parts), 2):
+        total += len(encoding.encode_ordinary(held + parts[i]))
+        if i + 1 < len(parts):
+            space = parts[i + 1]
+            held = space[-1] if parts[i + 2] else ""
+            total += len(encoding._encode_single_piece(space[: len(space) - len(held)]))
+    return total
+
+
 def token_lengths(documents: DataFrame, tokenizer: str, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns and ``n_tokens`` of each document; null and empty texts have none.
 
@@ -36,7 +59,7 @@ def token_lengths(documents: DataFrame, tokenizer: str, keep: list[str], text_co
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+            lengths = [count_tokens(encoding, text.as_py() or "") for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(lengths, pa.int64())], names=[*batch.schema.names[1:], "n_tokens"]
             )
@@ -57,6 +80,9 @@ def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> DataFr
     counts = lengths.where(F.col(length_col).isNotNull()).groupBy(F.col(length_col).cast("long").alias("n_tokens")).agg(
         F.count("*").alias("documents")
     ).withColumn("range", F.floor(F.col("n_tokens") / RANGE))
+    # Several steps read this small table; without the checkpoint each would count all tokens again.
+    checkpoint_dir(lengths.sparkSession)
+    counts = counts.checkpoint()
     tokens = F.col("n_tokens") * F.col("documents")
     # One row per range of lengths: a window over all of them is small.
     above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -122,15 +123,25 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``, nearest
     first and ties to the smaller id.  A row is never its own neighbour; equal vectors
     under other ids are.  Vectors that are null, zero or hold a null or non-finite
-    value take no part, nor do those of another length than the commonest in the
-    sample.  With fewer candidates than ``k``, all of those found are returned.
+    value take no part.  Rows that share an id count once, as the one with the least
+    vector.  Vectors are compared with those of their own length.  With fewer candidates
+    than ``k``, all are returned.
     """
-    spark = vectors.sparkSession
     values = F.col(vector_col).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col(id_col).alias("id"), values.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(
-        F.col("v").isNotNull() & finite & F.exists("v", lambda x: x != 0)
-    )
+    usable = vectors.where(F.col(vector_col).isNotNull() & finite & F.exists(values, lambda x: x != 0))
+    rows = usable.select(F.col(id_col).alias("id"), F.struct(values.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).alias("row"))
+    rows = rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
+    sizes = [r.size for r in rows.groupBy(F.size("v").alias("size")).count().orderBy("size").collect()]
+    found = [_of_one_length(rows.where(F.size("v") == size), size, k, recall, sample_rows, part_rows) for size in sizes]
+    if not found:
+        found = [rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")]
+    return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_col)
+
+
+def _of_one_length(rows: DataFrame, size: int, k: int, recall: float, sample_rows: int, part_rows: int) -> DataFrame:
+    """The search among vectors of ``size`` components, given as ``id``, ``v`` and ``asks``."""
+    spark = rows.sparkSession
     id_kind = rows.schema["id"].dataType
     result = T.StructType([
         T.StructField("query_id", id_kind), T.StructField("id", id_kind), T.StructField("score", T.DoubleType()),
@@ -138,33 +149,38 @@ def nearest_neighbours(
     total = rows.count()
     picked = rows.where(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(total // sample_rows + 1)) == 0).select("id", "v").toPandas()
     picked = picked.sort_values("id", ignore_index=True)
-    lengths = picked["v"].map(len)
-    if picked.empty:
-        return spark.createDataFrame([], "query_id long, rank int, id long, score double").withColumnRenamed("id", id_col)
-    size = int(lengths.mode()[0])
-    sample = unit(np.stack(picked["v"][lengths == size].to_list()).astype(float))
+    if picked.empty:  # possible only for a few vectors that the sample missed
+        picked = rows.select("id", "v").limit(sample_rows).toPandas()
+    sample = unit(np.stack(picked["v"].to_list()).astype(float))
     sample = sample[np.random.default_rng(1).permutation(len(sample))]
     tree, leaves = fit_tree(sample, leaf_rows=max(50, len(sample) // 100))
     visits = calibrate(tree, sample, k, recall)
     shared = spark.sparkContext.broadcast(tree)
-    rows = rows.where(F.size("v") == size)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaf = shared.value.leaf(unit(_matrix(batch.column("v"), size))) if batch.num_rows else np.zeros(0, np.int64)
             yield batch.append_column("leaf", pa.array(leaf))
 
+    def enough(leaves: Iterator[int]) -> list[int]:
+        """The calibrated number of leaves, and more while they hold too few vectors."""
+        visited, within = [], 0
+        for leaf in leaves:
+            if len(visited) >= visits and within > k:
+                break
+            visited.append(leaf)
+            within += held.get(leaf, 0)
+        return visited
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                [leaf for leaf, _ in zip(shared.value.visit(v), range(visits), strict=False)]
-                for v in (unit(_matrix(batch.column("v"), size)) if batch.num_rows else ())
-            ]
+            found = [enough(shared.value.visit(v)) for v in (unit(_matrix(batch.column("v"), size)) if batch.num_rows else ())]
             yield batch.append_column("leaves", pa.array(found, pa.list_(pa.int64())))
 
     placed = rows.select("id", "v").mapInArrow(assign, T.StructType([*rows.schema.fields[:2], T.StructField("leaf", T.LongType())]))
     # One count per leaf of the tree, whose size is bounded by the sample.
-    parts = {r.leaf: r.n // part_rows + 1 for r in placed.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+    held = {r.leaf: r.n for r in placed.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+    parts = {leaf: n // part_rows + 1 for leaf, n in held.items()}
     split = F.element_at(F.array(*(F.lit(parts.get(i, 1)) for i in range(leaves))), F.col("leaf").cast("int") + 1)
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), split))
     asked = (
@@ -199,5 +215,5 @@ def nearest_neighbours(
         found.groupBy("query_id")
         .agg(nearest.alias("near"))
         .select("query_id", F.posexplode("near").alias("at", "near"))
-        .select("query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias(id_col), (-F.col("near.far")).alias("score"))
+        .select("query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias("id"), (-F.col("near.far")).alias("score"))
     )

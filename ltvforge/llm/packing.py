@@ -70,7 +70,8 @@ def pack(
     groups = documents.count() // group_rows + 1
     rest = F.when((F.col("n") % capacity == 0), 0).otherwise(F.col("n") % capacity)
     dealt = rows.withColumn("rest", rest).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    schema = dealt.select("id", "group", "n", F.col("rest"), F.lit(0).cast("long").alias("bin"), F.lit(0).cast("long").alias("offset")).schema
+    number = F.lit(0).cast("long")
+    schema = dealt.select("id", "group", "n", "rest", number.alias("bin"), number.alias("offset"), number.alias("row")).schema
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["id", "n", "cluster"], kind="stable", ignore_index=True)
@@ -79,8 +80,9 @@ def pack(
         bins = best_fit(some["rest"].tolist(), none_as_null(some["source"]), none_as_null(some["cluster"]), capacity)
         rows["bin"] = pd.Series(bins, index=some.index, dtype="float").reindex(rows.index).fillna(-1).astype("int64")
         rows["offset"] = rows.groupby("bin")["rest"].cumsum() - rows["rest"]
-        # Full pieces take the numbers after the shared sequences.
-        return rows[["id", "group", "n", "rest", "bin", "offset"]]
+        # Full pieces are sequences of their own, named after the row, as ids may repeat.
+        rows["row"] = range(len(rows))
+        return rows[["id", "group", "n", "rest", "bin", "offset", "row"]]
 
     packed = dealt.groupBy("group").applyInPandas(place, schema)
     whole = F.floor(F.col("n") / capacity)
@@ -97,7 +99,7 @@ def pack(
             F.col("id").alias(id_col),
             "p.*",
             F.when(last & (F.col("rest") > 0), F.concat_ws("-", F.col("group"), F.col("bin")))
-            .when(F.col("n") > 0, F.concat_ws("-", F.col("group"), F.lit("full"), F.col("id"), F.col("k")))
+            .when(F.col("n") > 0, F.concat_ws("-", F.col("group"), F.lit("full"), F.col("row"), F.col("k")))
             .alias("sequence"),
             F.when(F.col("n") == 0, F.lit(None)).when(last & (F.col("rest") > 0), F.col("offset")).otherwise(0).alias("offset"),
         )

@@ -57,3 +57,9 @@ def test_repeated_documents_empty_tables_and_extra_columns(spark):
     assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
     assert find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert find_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_repeated_words_take_time_in_proportion(spark):
+    items = spark.createDataFrame([("a", "la " * 3_000), ("b", "la " * 12 + "end"), ("c", "la la la")], "item_id string, text string")
+    rows = find_passages(documents(spark, ["la " * 100_000, "la la", None]), items).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.items) for r in rows] == [(100_000, ["a", "b", "c"]), (0, []), (0, [])]

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from ltvforge.llm.html import extract_text, main_text
@@ -39,3 +41,25 @@ def test_article_inside_an_element_that_tells_of_other_parts(name, tag):
 @pytest.mark.parametrize("around", ["<form>", "<div class=sidebar>"])
 def test_article_inside_a_part_that_is_left_out_elsewhere(around):
     assert main_text(f"{around}<nav>Home</nav><main><p>The text</p></main>", {}) == "The text"
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><p class="promo">Buy<p>The text continues here and goes on.</article>', "The text continues here and goes on."),
+    ('<article><ul><li class="share">Send<li>One point<li>Another</ul><p>End.</article>', "One point Another End."),
+    ("<body><form id=aspnet><div><p>A whole page stands in this form.</div><nav>Home</nav></form></body>", "A whole page stands in this form."),
+    ("<table><tr><td class=menu>Go<td>Cell one<tr><td>Cell two</table>", "Cell one Cell two"),
+])
+def test_end_tags_may_be_left_out_and_pages_may_stand_in_forms(page, text):
+    assert main_text(page, {}) == text
+
+
+def test_articles_keep_their_last_paragraph():
+    page = "<body><p>Ad</p><article><p>Quite a long paragraph of the article.</p><p>Bye.</p></article><p>More</p></body>"
+    assert main_text(page, {"p": 2.5}) == "Quite a long paragraph of the article. Bye."
+
+
+@pytest.mark.parametrize("piece", ['<a "', "<a href='x>", "<p></b>", "<b>x</i>", "<li><b>", "<!x", "<", '<p title="a>'])
+def test_a_megabyte_of_broken_markup_is_read_quickly(piece):
+    started = time.perf_counter()
+    main_text(piece * (1_000_000 // len(piece)), {})
+    assert time.perf_counter() - started < 8

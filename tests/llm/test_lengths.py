@@ -1,5 +1,6 @@
 import base64
 
+from ltvforge.llm import lengths
 from ltvforge.llm.lengths import at_limits, length_histogram, token_lengths
 from tests.llm.rows import documents
 
@@ -26,3 +27,11 @@ def test_counts_tokens_by_the_rank_file(spark, tmp_path):
     docs = documents(spark, ["abababc", "", None, "é", "x" * 5000])
     got = token_lengths(docs, str(path), ["doc_id"]).orderBy("doc_id").collect()
     assert [r.n_tokens for r in got] == [3, 0, 0, 2, 5000]
+
+
+def test_long_white_space_is_counted_like_short():
+    with open(lengths.default_tokenizer(), "rb") as file:
+        encoding = lengths._encoding(file.read())
+    for text in ("a" + " " * 20_000 + "b", " " * 15_000, "x" + "\n" * 12_000 + "\n y", " \t" * 9_000 + "z" + " " * 11_000):
+        assert lengths.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert lengths.count_tokens(encoding, "a" + " " * 2_000_000 + "b") > 2

@@ -35,3 +35,16 @@ def test_few_rows_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0)], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") == 0).collect()] == [(0, 1)]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_clusters_repeats_and_other_lengths_get_all_neighbours(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(8, 16)) * 9
+    sizes = [45] * 7 + [3]
+    rows = [(centres[c] + rng.normal(size=16) * 0.1).tolist() for c, n in enumerate(sizes) for _ in range(n)]
+    rows = [(i, v) for i, v in enumerate(rows)]
+    rows += rows[:60] + [(1000 + i, rng.normal(size=5).tolist()) for i in range(4)]
+    frame = spark.createDataFrame([(i, v, 1, "x") for i, v in rows], "vec_id long, embedding array<double>, id int, leaf string")
+    found = nearest_neighbours(frame, F.lit(True)).toPandas().groupby("query_id")["vec_id"].agg(["count", "nunique"])
+    assert (found["count"] == found["nunique"]).all()
+    assert (found.loc[:999, "count"] == 5).all() and (found.loc[1000:, "count"] == 3).all() and len(found) == 322

@@ -36,3 +36,10 @@ def test_sequences_hold_and_cover_everything(spark):
             known = [v for v in values if v is not None]
             assert len(known) == len(set(known))
     assert pack_texts(docs.limit(0)).count() == 0
+
+
+def test_repeated_long_rows_and_missing_ids_keep_sequences_apart(spark):
+    docs = documents(spark, ["x" * 250] * 3).selectExpr("if(doc_id = 2, null, 7) doc_id", "text", "source", "1 bin", "2 as `group`")
+    rows = pack(docs, 100, F.octet_length("text"), F.col("source"), F.lit(None))
+    filled = rows.groupBy("sequence").agg(F.sum("length").alias("n")).collect()
+    assert max(r.n for r in filled) <= 100 and sum(r.n for r in filled) == 750
