@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ltvforge.operators import cleaning
 from ltvforge.operators.typing import feature_column_table
 from ltvforge.plans import tables
-from ltvforge.sources import read_table, replace_table
+from ltvforge.sources import append_table, drop_table, read_table, replace_table, table_exists, written_table
 from ltvforge.sources.lookup import parse_region_map
 from ltvforge.spec import TransactionSpec, WindowSpec
 
@@ -245,6 +245,30 @@ def retail_ltv_training(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(df, "retail_ltv_training_table")
 
 
+def table_lifecycle(spark: SparkSession, source_dir: str, name: str = "lifecycle/orders") -> DataFrame:
+    """Create, replace, extend and delete a table of orders, and what each step leaves to it and to earlier readers.
+
+    A row is an action with the table's rows afterwards and, for the second and third, the
+    rows that a reader opened just before still gets.
+    """
+    rows = orders(spark, source_dir)
+    known = F.col("customer_id").isNotNull()
+    actions = [
+        ("create", lambda: replace_table(rows, name)),
+        ("replace", lambda: replace_table(rows.where(known), name)),
+        ("append", lambda: append_table(rows.where(~known), name)),
+        ("delete", lambda: drop_table(spark, name)),
+        ("delete_missing", lambda: drop_table(spark, name)),
+    ]
+    report = []
+    for number, (action, act) in enumerate(actions, start=1):
+        reader = written_table(spark, name) if action in ("replace", "append") else None
+        act()
+        there = table_exists(spark, name)
+        report.append((number, action, there, written_table(spark, name).count() if there else None, reader.count() if reader else None))
+    return spark.createDataFrame(report, "action_number int, action string, table_exists boolean, rows bigint, earlier_rows bigint")
+
+
 def ingest_csv(spark: SparkSession, csv_dir: str, destination: str = "transactions") -> DataFrame:
     """Read an order export delivered as CSV files and write it as the transaction table."""
     from ltvforge.sources.csv import read_csv

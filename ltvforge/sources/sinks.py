@@ -1,10 +1,10 @@
-"""Tables that jobs write, kept as versions in the session's workspace.
+"""Tables that jobs write, kept as a log of changes in the session's workspace.
 
-Every write puts its rows in a folder of their own and then adds a version: a small
-file that lists the folders the table consists of.  Reading takes the newest version.
-A frame therefore keeps reading the table as it was, whatever is written later, and
-writers that overlap don't disturb each other: a version's number can be taken only
-once, and who comes second builds on the first one's version.  Nothing is ever
+Every write puts its rows in a folder of their own and then adds a change to the
+table's log: a small file that names the folder and says whether it replaces, extends
+or renews a part of the table.  Reading plays the changes back from the last replacement
+on.  A frame therefore keeps reading the table as it was, whatever is written later, and
+writers that overlap all succeed, since none touches another's files.  Nothing is ever
 removed; a storage rule on old folders can do that once no job reads them.
 """
 
@@ -13,10 +13,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,54 +27,45 @@ class TableNotFoundError(FileNotFoundError):
     """The table was never written, or it was dropped."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """State of a table: its columns and its folders, some under the partition they hold."""
+REPLACE, APPEND, RENEW, DROP = "replace", "append", "renew", "drop"
 
-    number: int
-    schema: str | None
-    parts: tuple[tuple[str, str], ...]
 
+def _log(spark: SparkSession, name: str, kind: str, schema: T.StructType | None, parts: dict[str, str]) -> None:
+    """Add a change; ``parts`` are folders by the partition they hold, or by themselves."""
+    files, path = file_system(spark, f"{table_path(spark, name)}/log/{time.time_ns():020d}-{uuid.uuid4().hex}")
+    stream = files.create(path, False)
+    # The last line tells readers that the file is whole.
+    stream.write(bytearray(f"{json.dumps([kind, schema and schema.json(), parts])}\nend".encode()))
+    stream.close()
 
-def _newest(spark: SparkSession, name: str) -> Version | None:
-    files, folder = file_system(spark, f"{table_path(spark, name)}/versions")
-    numbers = sorted((s.getPath().getName() for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
-    for number in numbers:
-        stream = files.open(file_system(spark, f"{table_path(spark, name)}/versions/{number}")[1])
+
+def _state(spark: SparkSession, name: str) -> tuple[str | None, dict[str, str]]:
+    """Columns and folders of a table as its log has them; no columns if there is no table."""
+    files, folder = file_system(spark, f"{table_path(spark, name)}/log")
+    changes = []
+    for path in sorted((str(s.getPath()) for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []:
+        stream = files.open(file_system(spark, path)[1])
         try:
-            lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+            text, _, end = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").rpartition("\n")
         finally:
             stream.close()
-        if lines[-1] == "end":  # else it is still being written
-            return Version(int(number), *json.loads(lines[0]))
-    return None
-
-
-def _commit(spark: SparkSession, name: str, change: Callable[[Version | None], tuple[str | None, list]]) -> None:
-    """Add the version that ``change`` makes of the newest one, again if another writer was faster."""
-    while True:
-        before = _newest(spark, name)
-        text = json.dumps(change(before)) + "\nend"
-        files, path = file_system(spark, f"{table_path(spark, name)}/versions/{(before.number if before else 0) + 1:012d}")
-        try:
-            stream = files.create(path, False)
-        except Py4JJavaError:
-            if not files.exists(path):
-                raise
-            time.sleep(0.05)  # another writer is about to finish this version
-            continue
-        stream.write(bytearray(text.encode()))
-        stream.close()
-        return
+        if end == "end":
+            changes.append(json.loads(text))
+            if changes[-1][0] in (REPLACE, DROP):
+                break
+    schema, parts = None, {}
+    for kind, columns, added in reversed(changes):
+        schema = schema if kind == APPEND and schema else columns
+        parts = parts | added
+    return schema, parts
 
 
 def written_table(spark: SparkSession, name: str) -> DataFrame:
     """The table as it is now; raises :class:`TableNotFoundError` if there is none."""
-    version = _newest(spark, name)
-    if version is None or version.schema is None:
+    schema, parts = _state(spark, name)
+    if schema is None:
         raise TableNotFoundError(f"no table named {name!r}")
-    schema = T.StructType.fromJson(json.loads(version.schema))
-    return _read(spark, schema, [folder for _, folder in version.parts])
+    return _read(spark, T.StructType.fromJson(json.loads(schema)), list(parts.values()))
 
 
 def _read(spark: SparkSession, schema: T.StructType, folders: list[str]) -> DataFrame:
@@ -88,8 +76,7 @@ def _read(spark: SparkSession, schema: T.StructType, folders: list[str]) -> Data
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    version = _newest(spark, name)
-    return version is not None and version.schema is not None
+    return _state(spark, name)[0] is not None
 
 
 def _folder(spark: SparkSession, name: str) -> str:
@@ -100,7 +87,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     """Write ``df`` as table ``name`` instead of any earlier content."""
     spark, folder = df.sparkSession, _folder(df.sparkSession, name)
     df.write.partitionBy(*partition_by or []).parquet(folder)
-    _commit(spark, name, lambda _: (df.schema.json(), [("", folder)]))
+    _log(spark, name, REPLACE, df.schema, {folder: folder})
     return _read(spark, df.schema, [folder])
 
 
@@ -108,13 +95,7 @@ def append_table(df: DataFrame, name: str) -> DataFrame:
     """Add ``df`` to table ``name``, creating it when missing; earlier rows stay."""
     spark, folder = df.sparkSession, _folder(df.sparkSession, name)
     df.write.parquet(folder)
-
-    def added(before: Version | None) -> tuple[str, list]:
-        if before is None or before.schema is None:
-            return df.schema.json(), [("", folder)]
-        return before.schema, [*before.parts, ("", folder)]
-
-    _commit(spark, name, added)
+    _log(spark, name, APPEND, df.schema, {folder: folder})
     return written_table(spark, name)
 
 
@@ -124,17 +105,11 @@ def replace_partition(df: DataFrame, name: str, partition_col: str) -> DataFrame
     df.withColumn(PART, F.col(partition_col)).write.partitionBy(PART).parquet(folder)
     files, path = file_system(spark, folder)
     names = [status.getPath().getName() for status in files.listStatus(path)]
-    written = {n: f"{folder}/{n}" for n in names if n.startswith(PART)}
-
-    def replaced(before: Version | None) -> tuple[str, list]:
-        kept = [p for p in before.parts if p[0] not in written] if before else []
-        return df.schema.json(), [*kept, *written.items()]
-
-    _commit(spark, name, replaced)
+    _log(spark, name, RENEW, df.schema, {n: f"{folder}/{n}" for n in names if n.startswith(PART)})
     return written_table(spark, name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Make the table missing from now on; dropping a missing one is no error."""
     if table_exists(spark, name):
-        _commit(spark, name, lambda _: (None, []))
+        _log(spark, name, DROP, None, {})

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from ltvforge.plans import evaluation
+from ltvforge.plans import evaluation, retail
 from ltvforge.sources import append_table, drop_table, replace_partition, replace_table, table_exists, written_table
 from ltvforge.sources.sinks import TableNotFoundError
 from tests.conftest import data_dir
@@ -50,3 +50,14 @@ def test_jobs_on_one_split_read_only_its_files(spark):
     read = {r[0] for r in test.select(F.input_file_name()).distinct().collect()}
     assert read and all("predefined_split_column=TEST" in path for path in read)
     assert "PartitionFilters: [isnotnull(predefined_split_column" in test._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lifecycle_of_a_table_of_orders(spark):
+    for _ in range(2):
+        rows = [tuple(r) for r in retail.table_lifecycle(spark, data_dir("odd")).collect()]
+        all_, known = rows[0][3], rows[1][3]
+        assert all_ > known > 0
+        assert rows == [
+            (1, "create", True, all_, None), (2, "replace", True, known, all_), (3, "append", True, all_, known),
+            (4, "delete", False, None, None), (5, "delete_missing", False, None, None),
+        ]
