@@ -243,11 +243,22 @@ def training_row_cap(spark: SparkSession, source_dir: str, n_samples: int = 1000
 
 
 def cap_rows(rows: DataFrame, n_samples: int, keys: tuple[str, ...] = ("customer_id", "window_date")) -> DataFrame:
-    """Repeatable cap: the rows with the smallest hash of their key (ties by key)."""
+    """Repeatable cap: the rows with the smallest hash of their key (ties by key).
+
+    Counts for 65,536 ranges of hashes show where the cap falls.  Ranges below it are taken
+    by a plain filter, and only the one it falls in is sorted.
+    """
     if n_samples is None or n_samples <= 0:
         return rows
-    order = [F.xxhash64(*keys), *keys]
-    return rows.orderBy(*order).limit(n_samples)
+    key = F.xxhash64(*keys)
+    section = F.shiftright(key, 48)
+    taken = 0
+    for at, count in rows.groupBy(section.alias("section")).count().orderBy("section").collect():
+        if taken + count > n_samples:
+            rest = rows.where(section == at).orderBy(key, *keys).limit(n_samples - taken)
+            return rows.where(section < at).unionByName(rest)
+        taken += count
+    return rows
 
 
 def positive_training_rows(spark: SparkSession, source_dir: str, split: str = "TRAIN", only_positive: bool = True) -> DataFrame:

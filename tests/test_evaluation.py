@@ -88,3 +88,11 @@ def test_row_cap_is_repeatable(spark):
     kb = sorted((r["customer_id"], r["window_date"]) for r in b.collect())
     assert ka == kb and len(ka) == 500 and len(set(ka)) == 500
     assert a.where("predefined_split_column = 'TEST'").count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 700, 4999, 5000, 9000, -1])
+def test_row_cap_takes_the_smallest_hashes(spark, n):
+    rows = spark.range(5000).selectExpr("cast(id % 1700 as string) customer_id", "date_add(date'2024-01-01', cast(id % 7 as int)) window_date")
+    order = [F.xxhash64("customer_id", "window_date"), "customer_id", "window_date"]
+    expected = rows.orderBy(*order).limit(n if n > 0 else 5000)
+    assert sorted(evaluation.cap_rows(rows, n).collect()) == sorted(expected.collect())
