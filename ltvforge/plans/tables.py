@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ltvforge.functions import hash_bucket, hash_split, utc_date
 from ltvforge.operators import pointintime as pit
@@ -36,6 +37,19 @@ def prepare(df: DataFrame, spec: TransactionSpec, exclude: tuple[str, ...] = ())
     return Prepared(columns, tx, lo, hi)
 
 
+def _since(df: DataFrame, spec: TransactionSpec, p: Prepared, day: int) -> DataFrame:
+    """Engine columns of transactions from a day number on.
+
+    Timestamps and dates are compared as stored, so storage can skip older files and row groups.
+    """
+    kind = df.schema[spec.date_col].dataType
+    if isinstance(kind, T.TimestampType):
+        df = df.where(F.col(spec.date_col) >= F.timestamp_seconds(F.lit(day * 86_400)))
+    elif isinstance(kind, T.DateType):
+        df = df.where(F.col(spec.date_col) >= F.date_from_unix_date(F.lit(day)))
+    return pit.prepare_transactions(df, spec, p.columns)
+
+
 def _recipe(columns: FeatureColumns, **kwargs) -> pit.FeatureRecipe:
     return pit.FeatureRecipe(columns, **kwargs)
 
@@ -125,8 +139,8 @@ def current_scoring_table(
     recipe = _recipe(p.columns, **aggregates)
     if p.hi is None:
         return _empty_like(p, window, False, None, recipe)
-    cd = pit.customer_days(p.tx, recipe)
-    return pit.fixed_anchor_table(cd, recipe, window, p.hi, p.tx)
+    recent = _since(df, spec, p, p.hi - window.lookback)
+    return pit.fixed_anchor_table(pit.customer_days(recent, recipe), recipe, window, p.hi, recent)
 
 
 def trigger_anchors(triggers: DataFrame, customer_col: str, trigger_col: str, wait_days: int) -> DataFrame:
@@ -186,8 +200,8 @@ def trigger_scoring_table(
         return _empty_like(p, window, False, None, recipe)
     anchors = trigger_anchors(triggers, trigger_customer_col, trigger_col, wait_days)
     anchors = anchors.where(F.col(pit.ANCHOR) == p.hi)
-    cd = pit.customer_days(p.tx, recipe)
-    return pit.anchored_table(cd, anchors, recipe, window, False, None, tx=p.tx)
+    recent = _since(df, spec, p, p.hi - window.lookback)
+    return pit.anchored_table(pit.customer_days(recent, recipe), anchors, recipe, window, False, None, tx=recent)
 
 
 def date_spine(df: DataFrame, spec: TransactionSpec, window: WindowSpec = WindowSpec()) -> DataFrame:

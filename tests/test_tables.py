@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from ltvforge.plans import evaluation, retail
+from ltvforge.plans import evaluation, retail, tables
 from ltvforge.sources import append_table, drop_table, replace_partition, replace_table, table_exists, written_table
 from ltvforge.sources.sinks import TableNotFoundError
 from tests.conftest import data_dir
@@ -61,3 +61,9 @@ def test_lifecycle_of_a_table_of_orders(spark):
             (1, "create", True, all_, None), (2, "replace", True, known, all_), (3, "append", True, all_, known),
             (4, "delete", False, None, None), (5, "delete_missing", False, None, None),
         ]
+
+
+def test_scoring_the_last_day_skips_older_orders(spark):
+    source = retail.order_features(spark, data_dir("sf0.001"))
+    plan = tables.current_scoring_table(source, retail.ORDER_SPEC)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_date" in plan
