@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,10 @@ _LOW = np.uint64((1 << 20) - 1)
 SMALL_GROUP = 4
 #: How many times more hubs a group gets in each round than in the one before.
 HUB_GROWTH = 64
+#: Texts whose sizes differ by less than this factor share the groups of a rare shingle.
+SIZE_STEP = 1.05
+#: Rows of one Arrow batch of shingles.
+ENTRY_ROWS = 1 << 16
 #: Sets of one group that a task compares with as many others of it.
 BLOCK_SETS = 500
 
@@ -203,6 +207,72 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _entries(rarity):
+    """Every shingle of a text with its weight, and the number and the weight of all shingles of that text."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_blocks(batch):
+                packed, starts, _ = shingle_sets(data, offsets)
+                starts = starts.astype(np.int64)
+                size = np.diff(starts)
+                owner = np.repeat(np.arange(end - row), size)
+                weight = np.exp(weight_levels(packed, rarity.value) * STEP)
+                total = np.bincount(owner, weight, minlength=end - row)
+                ids = batch.column("id").slice(row, end - row)
+                for at in range(0, len(packed), ENTRY_ROWS):
+                    part = slice(at, at + ENTRY_ROWS)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            ids.take(pa.array(owner[part])),
+                            pa.array((packed[part] & ~_LOW).view(np.int64)),
+                            pa.array(weight[part]),
+                            pa.array(size[owner[part]].astype(float)),
+                            pa.array(total[owner[part]]),
+                        ],
+                        names=["id", "shingle", "weight", "size", "total"],
+                    )
+
+    return entries
+
+
+def rare_groups(texts: DataFrame, rarity, least: float) -> DataFrame:
+    """Groups (``band``) of ``texts(id, text)`` in which every pair of at least ``least`` similarity meets.
+
+    The shingles of a text are put in order, the rarest first.  What two texts share is at
+    most what either has left from their first common shingle on.  So a text joins only the
+    groups of shingles that leave enough for a partner of a given size, and sizes within five
+    per cent share a group.  An edited copy whose own shingles already rule out such a partner joins no
+    group of a shingle that all copies hold.  Both kinds of similarity, by number and by weight, have their groups.
+    """
+    entries = texts.mapInArrow(
+        _entries(rarity),
+        T.StructType([texts.schema["id"], T.StructField("shingle", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in ("weight", "size", "total"))]),
+    ).checkpoint()
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    onward = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    measure = lambda kind, left, size: F.struct(F.lit(kind).alias("kind"), left.cast("double").alias("left"), F.col(size).alias("size"))
+    bucket = lambda size: F.floor(F.log(size) / np.log(SIZE_STEP))
+    needed = lambda other: least / (1 + least) * (F.col("size") + other) * (1 - 1e-9)
+    return (
+        entries.join(shared.hint("merge"), "shingle")
+        .withColumns({"count_left": F.count("*").over(onward), "weight_left": F.sum("weight").over(onward)})
+        .select("id", "shingle", F.explode(F.array(measure(0, F.col("count_left"), "size"), measure(1, F.col("weight_left"), "total"))).alias("m"))
+        .select("id", "shingle", "m.*")
+        .where(F.col("left") >= needed(F.col("size") * least))
+        .withColumn("own", bucket(F.col("size")))
+        .withColumn("other", F.explode(F.sequence(bucket(F.col("size") * least * (1 - 1e-9)), bucket(F.col("size") / least * (1 + 1e-9)))))
+        .where(F.col("left") >= needed(F.pow(F.lit(SIZE_STEP), F.col("other"))))
+        .select(
+            F.xxhash64("kind", "shingle", F.least("own", "other"), F.greatest("own", "other")).alias("band"),
+            "id",
+            "left",
+            "size",
+            F.signum(F.col("own") - F.col("other")).alias("side"),
+        )
+    )
+
+
 def near_duplicate_classes(
     documents: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -211,8 +281,8 @@ def near_duplicate_classes(
     Two documents are linked when the Jaccard similarity of their five-word shingles,
     weighted by rarity or plain, is at least ``least``, or when their words are the same;
     classes are the connected components.  In a group of more than a few texts that share a band, all
-    are compared with one hub, then those still in different classes with more and more
-    hubs.  This ends when every group is one class or all its classes have been
+    are compared with one hub.  Those still in different classes meet again in groups by
+    their rarest shingles, with more and more hubs.  This ends when every group is one class or all its classes have been
     compared; members of a class are not compared with each other.  A comparison first
     counts agreeing draws, then reads both sets if those may be similar enough.  Texts without words, null ones included, are alone in
     their class; texts of under five words are linked to equal ones only.  Ids must be
@@ -280,10 +350,11 @@ def near_duplicate_classes(
     waiting = shared.join(first.hint("merge"), "band").select(
         "band", "id", "n", "draws", F.col("id").alias("label"), ((F.col("n") <= SMALL_GROUP) | (F.col("id") == F.col("first"))).alias("hub")
     ).checkpoint()
-    labels, hubs = None, 1
-    while True:
-        met = waiting.where("hub").select("band", *(F.col(c).alias(f"hub_{c}") for c in ("id", "label", "draws")))
-        pairs = waiting.join(met.hint("merge"), "band").where("label != hub_label and (not hub or id < hub_id)")
+
+    def compared(waiting: DataFrame, able: str) -> DataFrame:
+        """Links between the hubs of each group and its other texts, as far as they belong to different classes."""
+        met = waiting.where("hub").select("band", *(F.col(c).alias(f"hub_{c}") for c in waiting.columns if c not in ("band", "n", "hub")))
+        pairs = waiting.join(met.hint("merge"), "band").where(f"label != hub_label and (not hub or id < hub_id) and {able}")
         # A large group is compared in parts, each of which reads a bounded number of sets.
         block = lambda key: F.pmod(F.xxhash64(key), F.floor(F.col("n") / BLOCK_SETS) + 1)
         pairs = pairs.select(
@@ -293,21 +364,32 @@ def near_duplicate_classes(
             F.col("draws").alias("x"),
             F.col("hub_draws").alias("y"),
         ).mapInArrow(_likely(least), T.StructType([*pair.fields, T.StructField("part", T.LongType())]))
-        found = linked(pairs.groupBy("a", "b").agg(F.min("part").alias("part")).checkpoint())
-        if labels is None:
-            labels = components(found)
-        elif not found.isEmpty():
-            # A class is a star around its label, so only new links take time.
-            labels = components(labels.where("id != label").select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
-        # Hubs have met their whole group; the rest wait while they belong to several classes.
-        rest = waiting.where("not hub").select("band", "id", "draws").join(labels.hint("merge"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        mixed = rest.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        mixed = mixed.where("low < high").drop("low", "high")
+        return linked(pairs.groupBy("a", "b").agg(F.min("part").alias("part")).checkpoint())
+
+    def undecided(members: DataFrame) -> DataFrame:
+        """The members of groups that still hold several classes, with their ``label`` and the size ``n`` of the group."""
+        members = members.join(labels.hint("merge"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+        mixed = members.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        return members.join(mixed.where("low < high").select("band", "n").hint("merge"), "band")
+
+    labels = components(compared(waiting, "true"))
+    # Hubs have met their whole group.  The rest of a group that is not one class meets again by rare shingles.
+    rest = undecided(waiting.where("not hub").select("band", "id")).select("id").distinct()
+    members = rare_groups(rows.join(rest.hint("merge"), "id"), rarity, least)
+    able = f"(side = 0 or side != hub_side) and least(left, hub_left) >= {least / (1 + least) * (1 - 1e-9)!r} * (size + hub_size)"
+    hubs = 1
+    while True:
         hubs *= HUB_GROWTH
         is_hub = F.pmod(F.xxhash64("id", F.lit(hubs)), F.ceil(F.col("n") / hubs)) == 0
-        waiting = rest.join(mixed.hint("merge"), "band").select("band", "id", "n", "draws", "label", is_hub.alias("hub")).checkpoint()
+        waiting = undecided(members).withColumn("hub", is_hub)
+        waiting = waiting.join(texts.select("id", "draws").hint("merge"), "id").checkpoint()
         if waiting.isEmpty():
             break
+        found = compared(waiting, able)
+        if not found.isEmpty():
+            # A class is a star around its label, so only new links take time.
+            labels = components(labels.where("id != label").select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
+        members = waiting.where("not hub").select("band", "id", "left", "size", "side")
     return (
         sketches.select("id", "words")
         .join(texts.select("words", F.col("id").alias("text_id")), "words", "left")
