@@ -360,12 +360,12 @@ def saved_model_evaluation(spark: SparkSession, source_dir: str, model_id: str =
     return evaluation.log_evaluation(evaluation.evaluation_row(scored, model_id, number_bins=number_bins, started=started))
 
 
-def score_batch(bundle: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Keys and ``future_value_predicted`` with negative predictions clamped to 0."""
+def score_batch(bundle: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keys, the columns of ``keep`` and ``future_value_predicted`` with negative predictions clamped to 0."""
     scored = bundle.transform(rows)
     p = F.col("prediction").cast("double")
     return scored.select(
-        "customer_id", "lookahead_start", "lookahead_stop",
+        "customer_id", "lookahead_start", "lookahead_stop", *keep,
         F.when(p < 0, F.lit(0.0)).otherwise(p).alias("future_value_predicted"),
     )
 
