@@ -76,16 +76,8 @@ def test_links_edited_copies_that_are_a_third_of_all_texts(spark):
     assert got == classes(texts) == [0] * 100 + list(range(100, 300))
 
 
-def test_edited_copies_meet_their_original_first(spark, monkeypatch):
-    rng = random.Random(6)
-    original = [rng.choice("abcdefghijklmnop") + str(rng.randrange(90)) for _ in range(300)]
-    texts = []
-    for i in range(249):
-        copy = list(original)
-        for k in range(4):
-            copy[rng.randrange(300)] = f"edit{i}x{k}"
-        texts.append(" ".join(copy))
-    texts.append(" ".join(original))  # the smallest ids are edited copies
+def count_pairs(spark, monkeypatch):
+    """An accumulator of the pairs that are compared shingle by shingle."""
     compared, likely = spark.sparkContext.accumulator(0), near_duplicates._likely
 
     def counted(least):
@@ -99,6 +91,37 @@ def test_edited_copies_meet_their_original_first(spark, monkeypatch):
         return count
 
     monkeypatch.setattr(near_duplicates, "_likely", counted)
+    return compared
+
+
+def test_copies_too_different_for_a_link_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(7)
+    original = [rng.choice("abcdefghijklmnop") + str(rng.randrange(90)) for _ in range(300)]
+    texts = [" ".join(original)]
+    for i in range(300):  # every other copy resembles the original by 0.5 to 0.75 only
+        copy = list(original)
+        for k in rng.sample(range(58), 4 if i % 2 else rng.randrange(10, 18)):
+            copy[5 * k + 4] = f"edit{i}x{k}"
+        texts.append(" ".join(copy))
+    texts.append(texts[1] + " and its own near copy")
+    compared = count_pairs(spark, monkeypatch)
+    got = [r.class_id for r in near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == classes(texts)
+    assert got[1] == got[-1] == 1
+    assert compared.value < 30 * len(texts)
+
+
+def test_edited_copies_meet_their_original_first(spark, monkeypatch):
+    rng = random.Random(6)
+    original = [rng.choice("abcdefghijklmnop") + str(rng.randrange(90)) for _ in range(300)]
+    texts = []
+    for i in range(249):
+        copy = list(original)
+        for k in range(4):
+            copy[rng.randrange(300)] = f"edit{i}x{k}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))  # the smallest ids are edited copies
+    compared = count_pairs(spark, monkeypatch)
     got = {r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
     assert got == {0}
     assert compared.value < 24 * len(texts)
