@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ltvforge.operators.ranking import average_ranks, positions
+from ltvforge.operators.ranking import average_ranks, positions, running_sums
+from ltvforge.session import checkpoint_dir
 
 TIE_BREAK = ("customer_id", "window_date")
 TOP_SHARES = (1, 5, 10)
@@ -23,6 +24,27 @@ def _div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a / b)
 
 
+def equal_runs(base: DataFrame, groups: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+    """Join rows of equal ``__y`` that follow each other by ``__p`` and tie-break into one, with their number ``__n``.
+
+    A customer's value and prediction often stay the same for many days.  Where another
+    value comes between, the single rows are kept.
+    """
+    *owner, last = tie_break
+    tie = [*groups, "__p", *owner]
+    runs = base.groupBy(*tie, "__y").agg(F.count(F.lit(1)).alias("__n"), F.min(last).alias(last), F.max(last).alias("__end"))
+    earlier = Window.partitionBy(*tie).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__meets", F.coalesce(F.max("__end").over(earlier) >= F.col(last), F.lit(False)))
+    checkpoint_dir(base.sparkSession)
+    runs = runs.withColumn("__mixed", F.max("__meets").over(Window.partitionBy(*tie))).drop("__end", "__meets").checkpoint()
+    mixed = runs.where("__mixed").select(*[F.col(c).alias(f"__mixed{i}") for i, c in enumerate(tie)]).distinct()
+    if mixed.isEmpty():
+        return runs.drop("__mixed")
+    same = [F.col(c).eqNullSafe(F.col(f"__mixed{i}")) for i, c in enumerate(tie)]
+    single = base.join(mixed, same, "left_semi").withColumn("__n", F.lit(1).cast("long"))
+    return runs.where("not __mixed").drop("__mixed").unionByName(single)
+
+
 def ranking_metrics(
     df: DataFrame,
     y: str = "y",
@@ -43,36 +65,30 @@ def ranking_metrics(
     """
     groups = list(groups)
     base = df.select(*groups, *tie_break, F.col(y).cast("double").alias("__y"), F.col(p).cast("double").alias("__p"))
-    brk = [F.col(c) for c in tie_break]
-    ranked = positions(base, [-F.col("__p"), *brk], "__rp", groups)
-    ranked = positions(ranked, [-F.col("__y"), *brk], "__ry", groups)
-    ranked = average_ranks(ranked, "__y", "__ay", groups)
-    ranked = average_ranks(ranked, "__p", "__ap", groups)
-    if groups:
-        sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
-        ranked = ranked.join(sizes, groups)
-
-        def cut(q: int) -> Column:
-            return F.floor(F.col("__n") * q / 100.0)
-    else:
-        total = base.count()
-
-        def cut(q: int) -> Column:
-            return F.lit(total * q // 100)
-
+    runs = equal_runs(base, groups, tie_break)
+    ranked = running_sums(runs, [-F.col("__p"), *[F.col(c) for c in tie_break]], {"__r": F.col("__n")}, groups)
+    ranked = average_ranks(ranked, "__y", "__ay", groups, weight="__n")
+    ranked = average_ranks(ranked, "__p", "__ap", groups, weight="__n")
+    sizes = runs.groupBy(*groups).agg(F.sum("__n").alias("__size"))
+    ranked = ranked.join(F.broadcast(sizes), groups) if groups else ranked.crossJoin(F.broadcast(sizes))
+
+    n, size, before, actual = F.col("__n"), F.col("__size"), F.col("__r_before"), F.col("__y")
+    # Ranks from their mean, which is the same for both.
+    ry, rp = F.col("__ay") - (size + 1) / 2.0, F.col("__ap") - (size + 1) / 2.0
     aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("__y").alias("__sy"),
-        F.sum(F.col("__y") * F.col("__rp")).alias("__syrp"),
-        F.sum(F.col("__y") * F.col("__ry")).alias("__syry"),
-        F.covar_pop("__ay", "__ap").alias("__cov"),
-        F.stddev_pop("__ay").alias("__say"),
-        F.stddev_pop("__ap").alias("__sap"),
-        F.avg(F.abs(F.col("__y") - F.col("__p"))).alias("__mae"),
-        F.avg("__y").alias("__my"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+        F.sum(actual * n).alias("__sy"),
+        F.sum(actual * (before * n + n * (n + 1) / 2.0)).alias("__syrp"),
+        # Equal values of y share their positions, whatever breaks the tie.
+        F.sum(actual * n * (size + 1 - F.col("__ay"))).alias("__syry"),
+        F.sum(n * ry * rp).alias("__cov"),
+        F.sqrt(F.sum(n * ry * ry)).alias("__say"),
+        F.sqrt(F.sum(n * rp * rp)).alias("__sap"),
+        F.sum(n * F.abs(actual - F.col("__p"))).alias("__error"),
     ]
     for q in top_shares:
-        aggs.append(F.sum(F.when(F.col("__rp") <= cut(q), F.col("__y")).otherwise(0.0)).alias(f"__top{q}"))
+        inside = F.least(n, F.greatest(F.floor(size * q / 100.0) - before, F.lit(0)))
+        aggs.append(F.sum(actual * inside).alias(f"__top{q}"))
     agg = ranked.groupBy(*groups).agg(*aggs)
     nn = F.col("rows").cast("double")
 
@@ -89,7 +105,7 @@ def ranking_metrics(
         F.col("rows").cast("long").alias("rows"),
         spearman.alias("spearman_correlation"),
         _div(gini(F.col("__syrp")), gini(F.col("__syry"))).alias("gini_normalized"),
-        _div(F.col("__mae"), F.col("__my")).alias("normalised_mae"),
+        _div(F.col("__error"), F.col("__sy")).alias("normalised_mae"),
     ]
     for q in top_shares:
         share = F.when(F.col("__sy") != 0, F.col(f"__top{q}") / F.col("__sy"))
@@ -227,6 +243,4 @@ def classification_objectives(df: DataFrame, label: str, score: str, eps: float
 
 
 def _running(per_score: DataFrame, order: list[Column]) -> DataFrame:
-    from ltvforge.operators.ranking import running_sums
-
     return running_sums(per_score, order, {"__tp": F.col("__tp"), "__fp": F.col("__fp")})

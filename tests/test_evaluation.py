@@ -96,3 +96,21 @@ def test_row_cap_takes_the_smallest_hashes(spark, n):
     order = [F.xxhash64("customer_id", "window_date"), "customer_id", "window_date"]
     expected = rows.orderBy(*order).limit(n if n > 0 else 5000)
     assert sorted(evaluation.cap_rows(rows, n).collect()) == sorted(expected.collect())
+
+
+def test_metrics_of_runs_equal_those_of_single_rows(spark):
+    # Made up for the test: values that stay for days, and some that come back between others.
+    rows = spark.range(4000).selectExpr(
+        "concat('c', id % 40) customer_id", "date_add(date'2024-01-01', cast(id / 40 as int)) window_date",
+        "cast(if(id % 40 < 30, floor(id / 1200), floor(id / 400) % 2) * (id % 40 % 7) as double) y", "cast(id % 40 % 5 as double) p",
+    )
+    base = rows.withColumnsRenamed({"y": "__y", "p": "__p"})
+    assert metrics.equal_runs(base, [], metrics.TIE_BREAK).count() < 2000
+    got, pdf = metrics.ranking_metrics(rows).first(), rows.toPandas()
+    spent = pdf.sort_values(["p", "customer_id", "window_date"], ascending=[False, True, True]).y.to_numpy()
+    best, n = sorted(spent, reverse=True), len(spent)
+    gini = lambda ys: sum(v * (n - i) for i, v in enumerate(ys)) / sum(ys) - (n + 1) / 2
+    assert got["rows"] == n
+    assert got["gini_normalized"] == pytest.approx(gini(spent) / gini(best))
+    assert got["spearman_correlation"] == pytest.approx(pdf.y.rank().corr(pdf.p.rank()))
+    assert got["top_5_percent_predicted_customers_value_share"] == pytest.approx(spent[: n // 20].sum() / spent.sum())
