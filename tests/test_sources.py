@@ -4,7 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from ltvforge.sources import replace_table
 from ltvforge.sources.csv import read_csv, write_csv
 from ltvforge.sources.lookup import parse_region_map
 from tests.conftest import data_dir
@@ -35,3 +37,9 @@ def test_region_lookup_rejects_malformed_json(spark):
     good = spark.createDataFrame([("f.json", '{"01": {"code": "R1", "name": "A"}, "2A": {"name": "B"}}')], "file_name string, content string")
     rows = sorted(tuple(r) for r in parse_region_map(good).collect())
     assert rows == [("01", "R1", "A"), ("2A", None, "B")]
+
+
+def test_files_of_a_table_hold_a_bounded_number_of_rows(spark):
+    written = replace_table(spark.range(0, 1000, 1, 2), "bounded_files", file_rows=100)
+    sizes = written.groupBy(F.input_file_name()).count()
+    assert written.count() == 1000 and sizes.agg(F.max("count")).first()[0] == 100
