@@ -7,11 +7,12 @@ table has one row per feature, so ranking it is cheap whatever the data size.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer, VectorSlicer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,29 +68,30 @@ def mutual_info_scores(
     k: int | None = 10,
     bins: int = 10,
     discrete_target: bool = False,
-    exprs: Sequence[Column] | None = None,
+    flags: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Mutual information (nats) between each feature and the target, from quantile bins.
 
     Numeric features (and a continuous target) are cut into ``bins``
     approximate-quantile bins fitted on ``train``; NULL is a bin of its own.  A
     column of at most ``bins`` values keeps each as a bin, so a rare flag counts.
-    Joint counts come from one ``groupBy`` over the unpivoted rows, so the
-    work is a single shuffle of (feature, bin, target bin) keys.  ``exprs``
-    optionally gives the column expression of each named feature.
+    ``flags`` gives the text column and the value of each feature that says whether a row
+    has that value.  They are counted from the column's values, so rows are not repeated
+    for each of them.
     """
-    feats = list(features)
-    sources = list(exprs) if exprs is not None else [F.col(c) for c in feats]
-    cols = [F.coalesce(e.cast("double"), F.lit(float("nan"))).alias(f"__f{i}") for i, e in enumerate(sources)]
+    flags = dict(flags or {})
+    feats = [c for c in features if c not in flags]
+    texts = list(dict.fromkeys(column for column, _ in flags.values()))
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"__f{i}") for i, c in enumerate(feats)]
     ycol = F.col(target).cast("double").alias("__y")
-    data = train.select(*cols, ycol).where(F.col("__y").isNotNull())
+    data = train.select(*cols, ycol, *[F.col(c).alias(f"__t{i}") for i, c in enumerate(texts)]).where(F.col("__y").isNotNull())
     ins = [f"__f{i}" for i in range(len(feats))]
     outs = [f"__b{i}" for i in range(len(feats))]
     if not discrete_target:
         ins.append("__y")
         outs.append("__yb")
     # Sketches of the default precision stay small and are as good as exact for so few values.
-    distinct = data.agg(*[F.approx_count_distinct(c).alias(c) for c in ins]).first()
+    distinct = data.agg(F.count("*"), *[F.approx_count_distinct(c).alias(c) for c in ins]).first()
     few = [(i, o) for i, o in zip(ins, outs) if distinct[i] <= bins]
     many = [(i, o) for i, o in zip(ins, outs) if distinct[i] > bins]
     binned = data.withColumns({o: F.col(i) for i, o in few})
@@ -98,10 +100,21 @@ def mutual_info_scores(
             inputCols=[i for i, _ in many], outputCols=[o for _, o in many], numBuckets=bins, handleInvalid="keep", relativeError=1e-3
         )
         binned = disc.fit(binned).transform(binned)
-    ybin = F.col("__yb") if not discrete_target else F.col("__y")
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"__b{i}").alias("xb")) for i, c in enumerate(feats)])
-    long = binned.select(ybin.alias("yb"), F.explode(pairs).alias("__p")).select("__p.feature", "__p.xb", "yb")
-    joint = long.groupBy("feature", "xb", "yb").agg(F.count(F.lit(1)).alias("nxy"))
+    ybin = (F.col("__yb") if not discrete_target else F.col("__y")).alias("yb")
+    counts = []
+    if feats:
+        numbered = binned.select(ybin, F.posexplode(F.array(*[f"__b{i}" for i in range(len(feats))])).alias("at", "xb"))
+        counted = numbered.groupBy("at", "xb", "yb").agg(F.count(F.lit(1)).alias("nxy"))
+        counts.append(counted.select(F.element_at(F.array(*map(F.lit, feats)), F.col("at") + 1).alias("feature"), "xb", "yb", "nxy"))
+    for i, text in enumerate(texts):
+        values = binned.groupBy(F.col(f"__t{i}").alias("value"), ybin).agg(F.count(F.lit(1)).alias("rows"))
+        made = [
+            F.struct(F.lit(c).alias("feature"), F.col("value").eqNullSafe(F.lit(value)).cast("double").alias("xb"))
+            for c, (column, value) in flags.items() if column == text and c in features
+        ]
+        long = values.select("yb", "rows", F.explode(F.array(*made)).alias("__p")).select("__p.feature", "__p.xb", "yb", "rows")
+        counts.append(long.groupBy("feature", "xb", "yb").agg(F.sum("rows").alias("nxy")))
+    joint = reduce(DataFrame.unionByName, counts)
     wx = Window.partitionBy("feature", "xb")
     wy = Window.partitionBy("feature", "yb")
     wf = Window.partitionBy("feature")

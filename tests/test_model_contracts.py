@@ -63,3 +63,18 @@ def test_loading_takes_the_newest_complete_version(spark, tmp_path):
     save_bundle(fit(2), str(tmp_path), "m")
     assert abs(load_bundle(spark, str(tmp_path), "m").stages[0].coefficients[0] - 2) < 1e-6
     assert opened.transform(rows).count() == 20
+
+
+def test_categories_score_as_flags_of_their_own_do(spark):
+    rows = spark.range(3000).select(
+        F.element_at(F.array(F.lit("x"), F.lit("y"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("t"),
+        F.rand(1).alias("noise"), (F.col("id") % 6).cast("double").alias("y"),
+    )
+    own = rows.withColumns({f"t={v}": F.col("t").eqNullSafe(F.lit(v)).cast("int") for v in ("x", "y")})
+    names = ["noise", "t=x", "t=y"]
+    scores = [
+        {r.feature: r.mutual_info for r in scored.collect()}
+        for scored in (mutual_info_scores(rows, names, "y", flags={"t=x": ("t", "x"), "t=y": ("t", "y")}), mutual_info_scores(own.drop("t"), names, "y"))
+    ]
+    assert scores[0] == pytest.approx(scores[1]) and set(scores[0]) == set(names)
+    assert scores[0]["t=x"] > scores[0]["noise"]
