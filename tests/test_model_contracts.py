@@ -2,14 +2,14 @@
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml import Pipeline
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from ltvforge.ml import models
+from ltvforge.ml import models, preprocessing
 from ltvforge.ml.bundle import BundleNotFoundError, load_bundle, save_bundle
 from ltvforge.ml.selection import log2_depth, mutual_info_scores
-from ltvforge.plans.modelling import spread
+from ltvforge.plans.modelling import FIT_PARTITIONS, KEYS, fit_trees, spread, tree_design
 
 
 def vectors(spark, rows, names=("a", "b")):
@@ -65,6 +65,45 @@ def test_loading_takes_the_newest_complete_version(spark, tmp_path):
     assert opened.transform(rows).count() == 20
 
 
+def test_trees_learn_merged_rows_as_they_learn_each_row(spark):
+    # Made up for the test: days that repeat a few histories, with values that differ within one.
+    rows = spark.range(6000).select(
+        F.concat(F.lit("c"), F.col("id") % 300).alias("customer_id"), F.date_add(F.lit("2023-01-01"), (F.col("id") / 300).cast("int")).alias("window_date"),
+        (F.col("id") % 5).cast("double").alias("a"), F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("b"),
+        F.element_at(F.array(F.lit("x"), F.lit("y"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("t"),
+        ((F.col("id") % 5) * 10 + F.coalesce(F.col("id") % 7, F.lit(0)) + F.col("id") % 2).cast("double").alias("label"),
+    )
+    design = preprocessing.fit_design(rows, ["a", "b"], ["t"], standardise=False, thresholds=preprocessing.threshold_values(rows, ["a", "b"], KEYS))
+    merged = preprocessing.merge_alike(rows, design, "label")
+    assert merged.count() <= 5 * 7 * 3 and merged.agg(F.sum(preprocessing.WEIGHT)).first()[0] == 6000
+    # One tree on all rows and features draws nothing, so both ways have to give the same one.
+    tree = {"featuresCol": "features", "labelCol": "label", "maxDepth": 4}
+    each = DecisionTreeRegressor(**tree).fit(design.pipeline_model().transform(rows))
+    once = DecisionTreeRegressor(**tree, weightCol=preprocessing.WEIGHT).fit(PipelineModel(stages=design.encoding).transform(merged))
+    scored = design.pipeline_model().transform(rows)
+    pairs = zip(each.transform(scored).orderBy(*KEYS).collect(), once.transform(scored).orderBy(*KEYS).collect(), strict=True)
+    assert all(one.prediction == pytest.approx(other.prediction) for one, other in pairs)
+
+
+def test_large_tables_are_learnt_from_fewer_rows_of_bounded_weight(spark):
+    # Made up for the test: a few histories with many days each.
+    rows = spark.range(8000).select(
+        F.concat(F.lit("c"), F.col("id") % 400).alias("customer_id"), F.date_add(F.lit("2023-01-01"), (F.col("id") / 400).cast("int")).alias("window_date"),
+        (F.col("id") % 4).cast("double").alias("a"), F.when(F.col("id") % 2 == 0, "x").otherwise("y").alias("t"), ((F.col("id") % 4) * 10.0).alias("label"),
+    )
+    small, large = tree_design(rows, ["a"], ["t"]), tree_design(rows, ["a"], ["t"], single_rows=100)
+    assert not small.ranged and large.ranged
+    merged = preprocessing.merge_alike(rows, large, "label", most=80)
+    assert merged.agg(F.count("*"), F.sum(preprocessing.WEIGHT), F.max(preprocessing.WEIGHT)).first()[:] == (100, 8000, 80)
+    model = fit_trees(rows, large, models.ModelSpec("random_forest", models.REGRESSION, {"n_estimators": 5}), single_rows=100)
+    assert model.transform(rows).agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 1e-6
+
+
+def test_fits_of_many_rows_have_few_partitions(spark):
+    rows = spark.range(200_000).select(F.col("id").alias("customer_id"), F.lit("2024-01-01").alias("window_date"))
+    assert spread(rows, partition_rows=1000).rdd.getNumPartitions() == FIT_PARTITIONS
+
+
 def test_categories_score_as_flags_of_their_own_do(spark):
     rows = spark.range(3000).select(
         F.element_at(F.array(F.lit("x"), F.lit("y"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("t"),
