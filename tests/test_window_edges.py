@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from ltvforge.operators import pointintime
 from ltvforge.operators.checks import future_purchase_dates, triples
 from ltvforge.plans import tables
 from ltvforge.spec import TransactionSpec, WindowSpec
@@ -51,6 +52,17 @@ def test_rolling_rows(tx):
     }
 
 
+@pytest.mark.parametrize("step", [1, 2])
+def test_a_folded_table_unfolds_to_the_same_rows(tx, step):
+    window = WindowSpec(lookback=3, lookahead=1, step_days=step)
+    whole = tables.rolling_training_table(tx, SPEC, window)
+    folded = tables.rolling_training_table(tx, SPEC, window, folded=True)
+    unfolded = pointintime.unfold(folded, window)
+    assert unfolded.dtypes == whole.dtypes
+    assert sorted(map(str, unfolded.collect())) == sorted(map(str, whole.collect()))
+    assert folded.count() < whole.count() or step > 1
+
+
 def test_first_purchase_rows(tx):
     df = tables.first_purchase_training_table(tx, SPEC, WINDOW)
     assert _rows(df) == {
