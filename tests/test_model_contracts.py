@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ltvforge.ml import models, preprocessing
@@ -65,6 +66,17 @@ def test_loading_takes_the_newest_complete_version(spark, tmp_path):
     assert opened.transform(rows).count() == 20
 
 
+def test_model_inputs_as_arrays_are_those_of_the_vectors(spark):
+    rows = spark.createDataFrame([(1.0, "b"), (4.0, "a"), (None, None), (2.5, "c"), (2.5, "b")], "a double, t string")
+    design = preprocessing.fit_design(rows, ["a"], ["t"])
+    unseen = rows.union(spark.createDataFrame([(7.0, "z")], rows.schema))
+    vectors_ = design.pipeline_model().transform(unseen).select("a", "t", vector_to_array("features").alias("features"))
+    arrays = design.with_array(unseen).select("a", "t", "features")
+    assert arrays.collect() == vectors_.collect()
+    # No row passes through a vector.
+    assert "vector" not in arrays._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_trees_learn_merged_rows_as_they_learn_each_row(spark):
     # Made up for the test: days that repeat a few histories, with values that differ within one.
     rows = spark.range(6000).select(
