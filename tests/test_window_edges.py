@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ltvforge.operators import pointintime
 from ltvforge.operators.checks import future_purchase_dates, triples
 from ltvforge.plans import tables
+from ltvforge.sources import append_table, written_table
 from ltvforge.spec import TransactionSpec, WindowSpec
 
 SPEC = TransactionSpec(customer_col="customer_id", date_col="day", value_col="value")
@@ -129,3 +131,30 @@ def test_no_customer_spans_two_splits(spark):
 
     spans = rows.groupBy("customer_id").agg(F.count_distinct("predefined_split_column").alias("n"))
     assert spans.where("n > 1").count() == 0
+
+
+def test_busy_customers_merge_each_text_a_few_times(spark):
+    rows = spark.range(40).select(F.lit(1).alias("customer_id"), F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")).alias("day"),
+                                  F.lit(1.0).alias("value"), F.array(F.lit("a"), F.lit("b"))[(F.col("id") % 2).cast("int")].alias("tag"))
+    window = WindowSpec(9, 3)
+    p = tables.prepare(rows, TransactionSpec(date_col="day"))
+    days = pointintime.rolling_customer_days(p.tx, pointintime.FeatureRecipe(p.columns), window)
+    # Periods of ten days hold each of the two texts at most twice, not five times.
+    kept = days.agg(F.count("*"), F.sum(F.size(F.coalesce("__set0", F.array())))).first()
+    assert kept[0] == 40 and kept[1] <= 2 * 2 * 5
+    table = tables.rolling_training_table(rows, TransactionSpec(date_col="day"), window)
+    assert {r[0] for r in table.select("unique_list_tag").collect()} == {"a b"}
+
+
+def test_a_written_rolling_table_stores_stretches_and_gives_every_day(spark, tx):
+    for step in (1, 2):
+        window = WindowSpec(2, 2, step)
+        whole = tables.rolling_training_table(tx, SPEC, window)
+        made = tables.write_rolling_training_table(tx, SPEC, f"stretches_{step}", window)
+        for read in (made, written_table(spark, f"stretches_{step}")):
+            assert read.dtypes == whole.dtypes
+            assert sorted(map(str, read.collect())) == sorted(map(str, whole.collect()))
+    stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in made.inputFiles()})
+    assert stored.agg(F.sum(pointintime.REPEATS)).first()[0] == whole.count()
+    more = append_table(whole, "stretches_2")
+    assert more.count() == 2 * whole.count()
